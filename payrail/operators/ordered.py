@@ -86,12 +86,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key by ``order``, as a partial-then-final aggregate.
 
-    ``min(struct(order..., row))`` combines map-side, so a hot key costs one row per
-    task before the shuffle instead of all of its rows.
+    ``min_by(row, order)`` combines map-side, so a hot key costs one row per task
+    before the shuffle instead of all of its rows.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(c) for c in rest])
-    return (df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
+    return (df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_first"))
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]))
