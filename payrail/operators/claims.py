@@ -75,7 +75,7 @@ def claim_winners(nodes: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS,
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     ttl_us = int(ttl_seconds) * 1_000_000
-    nodes = nodes.select(F.col("id").cast("long"), F.col("key"), F.col("t").cast("long"))
+    nodes = nodes.select(F.col("id").cast("long"), F.col("key"), F.col("t").cast("long")).checkpoint()
     sizes = nodes.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
     sized = nodes.join(sizes, "key")
     small = _fold_small_keys(sized.where(F.col("_n") <= small_key_limit).drop("_n"), ttl_us)

@@ -29,13 +29,12 @@ def payment_id_for_request(request_id: Column) -> Column:
     return uuid_from("payment", request_id)
 
 
-def flatten_requests(requests: DataFrame) -> DataFrame:
-    """Each submission as the raw text field map the rail normalizers read.
+def raw_field_map(payment_id: Column) -> Column:
+    """The raw text field map of a submission row.
 
     Core fields (null as ''), 'amount' as '[-]major.mm' when the amount is present,
     then every metadata entry whose key is not already a core key (core fields win).
     """
-    payment_id = payment_id_for_request(F.col("request_id"))
     values = {
         "payment_id": payment_id,
         "idempotency_key": or_empty(F.col("idempotency_key")),
@@ -46,12 +45,19 @@ def flatten_requests(requests: DataFrame) -> DataFrame:
     }
     core = F.map_from_arrays(F.array(*[F.lit(k) for k in CORE_FIELDS]),
                              F.array(*[values[k] for k in CORE_FIELDS]))
-    core = F.when(F.col("amount_minor").isNull(), core).otherwise(
+    has_amount = F.col("amount_minor").isNotNull()
+    core = F.when(~has_amount, core).otherwise(
         F.map_concat(core, F.create_map(F.lit("amount"), format_amount(F.col("amount_minor")))))
     extra = F.map_filter(F.coalesce(F.col("metadata"), F.create_map().cast("map<string,string>")),
-                         lambda k, v: ~F.array_contains(F.map_keys(core), k))
+                         lambda k, v: ~(k.isin(list(CORE_FIELDS)) | ((k == "amount") & has_amount)))
+    return F.map_concat(core, extra)
+
+
+def flatten_requests(requests: DataFrame) -> DataFrame:
+    """Each submission as the raw text field map the rail normalizers read."""
+    payment_id = payment_id_for_request(F.col("request_id"))
     return requests.select("request_id", payment_id.alias("payment_id"),
-                           F.lit("RECEIVED").alias("state"), F.map_concat(core, extra).alias("raw"))
+                           F.lit("RECEIVED").alias("state"), raw_field_map(payment_id).alias("raw"))
 
 
 # ---------------------------------------------------------------- routing
@@ -227,22 +233,24 @@ def validate_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 def normalized_requests(requests: DataFrame) -> DataFrame:
     """Requests in canonical form, as flatten + route + normalize would give them.
 
-    The normalized metadata is the raw field map (never null); the amount round-trips
-    through its text form unchanged, so ``amount_minor`` is kept as given.
+    Core fields win over metadata in the raw map, and the rail-specific fields
+    (card_number, upi_id, upi_trx_id) are not core fields, so they are read from
+    the metadata directly. The amount round-trips through its text form unchanged.
+    ``raw`` (the stored metadata) is only computed where a caller selects it.
     """
-    flat = flatten_requests(requests).select("request_id", "raw")
     route = route_column(F.col("source"), F.col("schema_version"))
-    r = requests.join(flat, "request_id")
-    return r.select(
+    meta = F.col("metadata")
+    return requests.select(
         "request_id", "received_at", route.alias("route"),
         route_reason(F.col("source"), F.col("schema_version")).alias("route_reason"),
-        or_empty(F.col("idempotency_key")).alias("n_idempotency_key"),
         F.col("idempotency_key"), F.col("source"),
-        F.when(route == "UPI_V1", _raw("upi_trx_id")).otherwise(_raw("external_txn_id")).alias("n_external_txn_id"),
+        or_empty(F.when(route == "UPI_V1", map_text(meta, "upi_trx_id")).otherwise(F.col("external_txn_id")))
+        .alias("n_external_txn_id"),
         F.col("external_txn_id"), F.col("account_id"),
         or_empty(F.col("account_id")).alias("n_account_id"), F.col("currency"),
         or_empty(F.col("currency")).alias("n_currency"), F.col("amount_minor"),
-        F.col("schema_version"), F.col("metadata"), F.col("raw"))
+        F.col("schema_version"), F.col("metadata"),
+        raw_field_map(payment_id_for_request(F.col("request_id"))).alias("raw"))
 
 
 def _intake_reason(has_accounts: bool) -> Column:
@@ -253,8 +261,8 @@ def _intake_reason(has_accounts: bool) -> Column:
         first_failure([
             ("blank_currency", lambda: is_blank(F.col("n_currency"))),
             ("non_positive_amount", lambda: F.col("amount_minor") <= 0),
-            ("missing_card_number", lambda: (F.col("source") == "CARD") & is_blank(map_text(F.col("raw"), "card_number"))),
-            ("missing_upi_id", lambda: (F.col("source") == "UPI") & is_blank(map_text(F.col("raw"), "upi_id"))),
+            ("missing_card_number", lambda: (F.col("source") == "CARD") & is_blank(map_text(F.col("metadata"), "card_number"))),
+            ("missing_upi_id", lambda: (F.col("source") == "UPI") & is_blank(map_text(F.col("metadata"), "upi_id"))),
         ]),
     ]
     if has_accounts:

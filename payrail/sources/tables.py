@@ -34,3 +34,13 @@ def read_requests_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of a table folder as a file stream, with its declared schema."""
+    reader = (spark.readStream.schema(schemas.TABLES[name]).format("parquet")
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(base_dir)
