@@ -38,12 +38,21 @@ def write_commit(records: DataFrame, store_dir: str, commit_id: str) -> bool:
     return True
 
 
+def committed_paths(spark: SparkSession, store_dir: str) -> list[str]:
+    """Folders of the commits that finished (those holding ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(store_dir, "commit=*", "_SUCCESS"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)
+
+
 def read_records(spark: SparkSession, store_dir: str, record_type: str, schema) -> DataFrame | None:
     """All committed rows of one record type, or None before the first commit."""
-    if not _fs_exists(spark, store_dir):
-        return None
-    df = spark.read.option("basePath", store_dir).parquet(store_dir)
-    if "record_type" not in df.columns:
+    paths = committed_paths(spark, store_dir)
+    if not paths:
         return None
+    df = spark.read.option("basePath", store_dir).parquet(*paths)
     df = df.where(F.col("record_type") == record_type)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
