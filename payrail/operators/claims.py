@@ -76,12 +76,14 @@ def claim_winners(nodes: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS,
     ensure_checkpoint_dir(spark)
     ttl_us = int(ttl_seconds) * 1_000_000
     nodes = nodes.select(F.col("id").cast("long"), F.col("key"), F.col("t").cast("long")).checkpoint()
-    sizes = nodes.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = nodes.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= small_key_limit:
+        return _fold_small_keys(nodes, ttl_us).join(nodes.select("id", "t"), "id").select(
+            "id", "key", "t", "claimed", "winner_id")
     sized = nodes.join(sizes, "key")
     small = _fold_small_keys(sized.where(F.col("_n") <= small_key_limit).drop("_n"), ttl_us)
     large = sized.where(F.col("_n") > small_key_limit).drop("_n").checkpoint()
-    if large.isEmpty():
-        return small.join(nodes.select("id", "t"), "id").select("id", "key", "t", "claimed", "winner_id")
     decided = _doubling(large, ttl_us)
     return (small.join(nodes.select("id", "t"), "id").select("id", "key", "t", "claimed", "winner_id")
             .unionByName(decided))
