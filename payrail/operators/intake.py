@@ -272,7 +272,7 @@ def _intake_reason(has_accounts: bool) -> Column:
 
 
 def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFrame | None = None,
-                    ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+                    ttl_seconds: int = DEFAULT_TTL_SECONDS, prior_claims: DataFrame | None = None) -> DataFrame:
     """One outcome per request: accepted, deduplicated or rejected (with a reason).
 
     Validation happens before claiming, so rejected rows claim nothing. Valid rows
@@ -283,7 +283,10 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
 
     Columns: request_id, outcome, reason, payment_id plus the canonical fields the
     booking step stores (effective_key, source, external_txn_id, account_id,
-    amount_minor, currency, schema_version, metadata, received_at).
+    amount_minor, currency, schema_version, metadata, received_at) and ``claimed``.
+
+    ``prior_claims`` (effective_key, received_at, request_id) are live winners from
+    earlier input (such as earlier micro-batches); claims continue from them.
     """
     n = normalized_requests(requests)
     if accounts is not None:
@@ -292,7 +295,13 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
     n = derive_keys(n)
 
     valid = n.where(F.col("reason").isNull())
-    claimed = claim_keys(valid.select("request_id", "effective_key", "received_at"), ttl_seconds)
+    keyed = valid.select("request_id", "effective_key", "received_at", F.lit(False).alias("_prior"))
+    if prior_claims is not None:
+        keyed = keyed.unionByName(prior_claims.select("request_id", "effective_key", "received_at",
+                                                      F.lit(True).alias("_prior")))
+    claimed = claim_keys(keyed, ttl_seconds)
+    if prior_claims is not None:
+        claimed = claimed.where(~F.col("_prior"))
     booked = payments.select(F.col("idempotency_key").alias("effective_key"),
                              F.col("payment_id").alias("stored_payment_id"))
     heads = claimed.where(F.col("claimed")).groupBy("effective_key").agg(
@@ -316,7 +325,8 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
         F.col("v_payment_id").alias("payment_id"),
         "effective_key", "source", F.col("n_external_txn_id").alias("external_txn_id"),
         F.col("n_account_id").alias("account_id"), "amount_minor", F.col("n_currency").alias("currency"),
-        "schema_version", F.col("raw").alias("metadata"), "received_at")
+        "schema_version", F.col("raw").alias("metadata"), "received_at",
+        F.coalesce(F.col("claimed"), F.lit(False)).alias("claimed"))
 
 
 def booked_transactions(outcomes: DataFrame) -> DataFrame:

@@ -56,3 +56,29 @@ def test_notification_consumer_resumes(spark, sf_dir):
     want = plan_events.notification_feed(spark, sf_dir)
     assert got.count() == want.count()
     assert got.select("payment_id").distinct().count() == got.count()
+
+
+def test_stream_intake_across_micro_batches(spark, sf_dir):
+    run = tempfile.mkdtemp(prefix="payrail-intake-")
+    src = os.path.join(run, "src")
+    req = spark.read.parquet(os.path.join(sf_dir, "payment_requests.parquet")).withColumn(
+        "_us", F.unix_micros("received_at"))
+    cuts = req.approxQuantile("_us", [0.33, 0.66], 0.0)
+    bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+    for i, (lo, hi) in enumerate(bounds):  # three arrivals, each key's requests in time order
+        part = req
+        if lo is not None:
+            part = part.where(F.col("_us") > lo)
+        if hi is not None:
+            part = part.where(F.col("_us") <= hi)
+        part.drop("_us").write.parquet(os.path.join(src, f"part-{i}"))
+    stream = (spark.readStream.schema(schemas.PAYMENT_REQUESTS).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", "1").parquet(src))
+    sink, ckpt = os.path.join(run, "sink"), os.path.join(run, "ckpt")
+    jobs.start_intake(stream, sf_dir, sink, ckpt).awaitTermination()
+    jobs.start_intake(stream, sf_dir, sink, ckpt).awaitTermination()  # restart: nothing new
+    got = sorted(tuple(r) for r in jobs.intake_results(spark, sink).collect())
+    want = sorted(tuple(r) for r in intake.submit_payments(spark, sf_dir).collect())
+    assert got == want
+    txns = store.read_records(spark, sink, "transaction", schemas.PAYMENTS)
+    assert txns.count() == txns.select("payment_id").distinct().count() == sum(1 for r in want if r[1] == "accepted")
