@@ -21,7 +21,7 @@ def _array(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
+def range_of(key: Column, splitters: list[int]) -> Column:
     """How many of the sorted splitters are at most ``key``, by binary search."""
     if not splitters:
         return F.lit(0)
@@ -61,7 +61,7 @@ def shard_records(df: DataFrame, shards: int, key: Column, size: Column, tie: Co
     splitters = sorted(set(found or []))
 
     # Exact loads; a range above two fair shares is cut into parts by ``tie``.
-    in_range = slim.withColumn("range", _range_of(F.col("key"), splitters))
+    in_range = slim.withColumn("range", range_of(F.col("key"), splitters))
     loads = {r["range"]: max(r["size"] / size_sum, r["n"] / n) for r in
              in_range.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     parts = [ceil(x * ranges / 2) if (x := loads.get(i, 0)) * ranges > 2 else 1 for i in range(len(splitters) + 1)]
@@ -70,7 +70,7 @@ def shard_records(df: DataFrame, shards: int, key: Column, size: Column, tie: Co
         first.append(first[-1] + p)
 
     def with_cell(frame: DataFrame) -> DataFrame:
-        frame = frame.withColumn("range", _range_of(F.col("key"), splitters))
+        frame = frame.withColumn("range", range_of(F.col("key"), splitters))
         part = F.pmod(F.xxhash64("tie", F.lit("part")), F.get(_array(parts), F.col("range")))
         return frame.withColumn("cell", F.get(_array(first), F.col("range")) + part)
 
