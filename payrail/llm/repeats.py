@@ -119,7 +119,12 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame]
         rows = [b for b in batches if len(b)]
         if rows:
             # Repeated rows of the table pack the same run twice.
-            yield compare(pd.concat(rows, ignore_index=True).drop_duplicates(["key", "first"], ignore_index=True))
+            rows = pd.concat(rows, ignore_index=True).drop_duplicates(["key", "first"])
+            # All windows of a run that occurs again are repeated; the others meet one of its kind.
+            again = rows[rows.duplicated("packed", keep=False)]
+            yield pd.DataFrame({"key": again["key"], "start": again["first"],
+                                "end": again["first"] + again["n"] + unit.window - 1})
+            yield compare(rows.drop_duplicates("packed", ignore_index=True))
 
     texts = docs.join(chosen, "key").where("doc_id <=> first_id").select("key", "text", "runs")
     packed = texts.mapInPandas(pack, "anchor bigint, key bigint, first bigint, n bigint, at bigint, packed binary")
