@@ -127,14 +127,22 @@ def _fit_ratios(labelled: DataFrame) -> ToxicityModel | None:
 
 
 def _calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps on slightly damped loss."""
-    scale = max(float(np.std(ratios)), 1e-9)
-    x, w = np.column_stack((ratios / scale, np.ones(len(ratios)))), np.zeros(2)
+    """Slope and offset of a logistic curve, by Newton steps that never raise the damped loss."""
+    centre, scale = float(np.mean(ratios)), max(float(np.std(ratios)), 1e-9)
+    x, damp = np.column_stack(((ratios - centre) / scale, np.ones(len(ratios)))), np.diag([1e-2, 1e-2])
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.sum(np.logaddexp(0, z) - toxic * z) + w @ damp @ w / 2)
+
+    w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-2, 1e-6])
-        w = w - np.linalg.solve(hessian, x.T @ (p - toxic) + np.array([1e-2, 1e-6]) * w)
-    return float(w[0] / scale), float(w[1])
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + damp, x.T @ (p - toxic) + damp @ w)
+        while np.abs(step).max() > 1e-6 and loss(w - step) > loss(w):
+            step = step / 2
+        w = w - step
+    return float(w[0] / scale), float(w[1] - w[0] * centre / scale)
 
 
 def fit_toxicity(labelled: DataFrame, max_documents: int = 15_000) -> ToxicityModel:
