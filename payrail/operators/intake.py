@@ -109,8 +109,8 @@ def normalize_raw(raw_rows: DataFrame, route: str) -> DataFrame:
     return raw_rows.where((F.col("source") == source) & (F.col("schema_version") == 1)).select(
         "request_id", _raw("idempotency_key").alias("idempotency_key"), F.lit(source).alias("source"),
         _external_for(route).alias("external_txn_id"), _raw("account_id").alias("account_id"),
-        _raw("currency").alias("currency"), _raw("state").alias("state"),
-        F.lit(1).alias("schema_version"), amount.alias("amount_minor"), F.col("raw").alias("metadata"),
+        amount.alias("amount_minor"), _raw("currency").alias("currency"), _raw("state").alias("state"),
+        F.lit(1).alias("schema_version"), F.col("raw").alias("metadata"),
         F.when(amount.isNull(), F.lit("invalid_amount")).alias("reject_reason"))
 
 

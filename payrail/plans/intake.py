@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrail.functions.masking import mask_card_in_map
 from payrail.operators import events, intake
 from payrail.sources import store
 from payrail.sources.tables import read_requests as _read_requests
@@ -108,8 +109,8 @@ def submit_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 def submit_payments_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
     """Book accepted requests with their outbox rows and quarantine rejects, in one commit.
 
-    The transactions already committed in ``store_dir`` count as booked, so a rerun
-    books nothing new.
+    The transactions already committed in ``store_dir`` count as booked, and requests
+    that an earlier commit booked or rejected are left out, so a rerun adds no rows.
     """
     from payrail import schemas
     payments = _t(spark, base_dir, "payments")
@@ -119,7 +120,12 @@ def submit_payments_commit(spark: SparkSession, base_dir: str, store_dir: str, c
     accounts = _t(spark, base_dir, "accounts")
     out = intake.intake_outcomes(_t(spark, base_dir, "payment_requests"), payments, accounts).checkpoint()
     txns = intake.booked_transactions(out)
-    return store.write_commit(booking_records(txns, out), store_dir, commit_id)
+    records = booking_records(txns, out)
+    decided = [store.read_records(spark, store_dir, kind, schemas.PAYMENTS) for kind in ("transaction", "quarantine")]
+    for known in decided:
+        if known is not None:
+            records = records.join(known.select("request_id").distinct(), "request_id", "left_anti")
+    return store.write_commit(records, store_dir, commit_id)
 
 
 def booking_records(txns: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def booking_records(txns: DataFrame, outcomes: DataFrame) -> DataFrame:
     rej = outcomes.where(F.col("outcome") == "rejected").select(
         F.col("payment_id"), F.col("effective_key").alias("idempotency_key"), "source", "external_txn_id",
         "account_id", "amount_minor", "currency", F.lit(None).cast("string").alias("state"), "schema_version",
-        "metadata", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
+        mask_card_in_map(F.col("metadata")).alias("metadata"), F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         "request_id", F.lit("quarantine").alias("record_type"), "reason",
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("payload"))
     return tx_rows.unionByName(ob_rows).unionByName(rej)
@@ -187,7 +193,7 @@ def hourly_settlement_from_requests(spark: SparkSession, base_dir: str) -> DataF
     from payrail.operators import settlement
     txns = intake.booked_transactions(_outcomes(spark, base_dir, with_accounts=False))
     captured = txns.withColumn("state", F.lit("CAPTURED"))
-    g = settlement.captured_groups(settlement.due_captured(captured))
+    g = settlement.captured_groups(settlement.all_captured(captured))
     return g.select("account_id", "currency", "window_start", "window_end",
                     "total_minor", "txn_count")
 

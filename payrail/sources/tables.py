@@ -38,9 +38,16 @@ def read_requests_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """One table of a table folder as a file stream, with its declared schema."""
-    reader = (spark.readStream.schema(schemas.TABLES[name]).format("parquet")
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """One table of a table folder as a file stream, with its declared schema.
+
+    The table may be one file or a folder of part files; a missing table fails.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(table_path(base_dir, name))
+    is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(schemas.TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(base_dir)
+    if is_folder:
+        return reader.load(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir)

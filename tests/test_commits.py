@@ -24,6 +24,24 @@ def test_submit_commit_is_rerun_safe(spark, sf_dir):
     # a second run over the same requests books nothing new
     assert intake.submit_payments_commit(spark, sf_dir, store_dir, "run-2")
     assert store.read_records(spark, store_dir, "transaction", schemas.PAYMENTS).count() == txns.count()
+    aside = store.read_records(spark, store_dir, "quarantine", schemas.PAYMENTS)
+    assert aside.count() == aside.select("request_id").distinct().count() == intake.submit_payments(spark, sf_dir).where(
+        F.col("outcome") == "rejected").count()
+    assert aside.where(F.col("metadata")["card_number"].rlike("[0-9]{5,}")).count() == 0
+
+
+def test_late_dated_requests_settle(spark, sf_dir, tmp_path):
+    later = spark.read.parquet(f"{sf_dir}/payment_requests.parquet").withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 400 DAYS"))
+    later.write.parquet(f"{tmp_path}/payment_requests.parquet")
+    spark.read.parquet(f"{sf_dir}/payments.parquet").where("false").write.parquet(f"{tmp_path}/payments.parquet")
+    assert intake.hourly_settlement_from_requests(spark, str(tmp_path)).count() > 0
+
+
+def test_streams_read_folder_tables(spark, sf_dir, tmp_path):
+    records = spark.read.parquet(f"{sf_dir}/topic_records.parquet")
+    records.repartition(3).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert jobs.notification_consumer(spark, str(tmp_path)).count() == jobs.notification_consumer(spark, sf_dir).count() > 0
 
 
 def test_settle_commit_is_rerun_safe(spark, sf_dir):
@@ -38,6 +56,7 @@ def test_settle_commit_is_rerun_safe(spark, sf_dir):
     spark_members = spark.read.parquet(store_dir).where(F.col("record_type") == "transition")
     assert spark_members.count() == settlement.mark_settled(spark, sf_dir).count()
     assert total is not None
+    assert spark_members.where("created_at IS NULL").count() == 0
 
 
 def test_notification_consumer_resumes(spark, sf_dir):
