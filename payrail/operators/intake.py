@@ -166,6 +166,28 @@ def claim_keys(keyed: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> Data
     return keyed.join(won, "request_id")
 
 
+def continue_claims(keyed: DataFrame, winners: DataFrame | None, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """Claims of new requests that go on from earlier ``winners`` of their keys.
+
+    Both have request_id, effective_key and received_at. Claims once made stay: a request
+    that was received before the latest winner of its key is a duplicate of that winner.
+    """
+    if winners is None:
+        return claim_keys(keyed, ttl_seconds)
+    at = F.struct("received_at", "request_id")
+    latest = winners.groupBy("effective_key").agg(F.max(at).alias("_winner"))
+    tagged = keyed.join(latest, "effective_key", "left").withColumn(
+        "_late", F.coalesce(at <= F.col("_winner"), F.lit(False))).checkpoint()
+    late = tagged.where("_late").select(*keyed.columns, F.lit(False).alias("claimed"),
+                                        F.col("_winner.request_id").alias("winner_request_id"))
+    new = tagged.where("NOT _late")
+    seeds = new.where("_winner IS NOT NULL").select("effective_key", "_winner").distinct().select(
+        "_winner.request_id", "effective_key", "_winner.received_at", F.lit(True).alias("_seed"))
+    claimed = claim_keys(new.select("request_id", "effective_key", "received_at", F.lit(False).alias("_seed"))
+                         .unionByName(seeds), ttl_seconds)
+    return claimed.where("NOT _seed").select(*keyed.columns, "claimed", "winner_request_id").unionByName(late)
+
+
 # ---------------------------------------------------------------- validation
 
 Rule = tuple[str, Callable[[], Column]]
@@ -295,13 +317,7 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
     n = derive_keys(n)
 
     valid = n.where(F.col("reason").isNull())
-    keyed = valid.select("request_id", "effective_key", "received_at", F.lit(False).alias("_prior"))
-    if prior_claims is not None:
-        keyed = keyed.unionByName(prior_claims.select("request_id", "effective_key", "received_at",
-                                                      F.lit(True).alias("_prior")))
-    claimed = claim_keys(keyed, ttl_seconds)
-    if prior_claims is not None:
-        claimed = claimed.where(~F.col("_prior"))
+    claimed = continue_claims(valid.select("request_id", "effective_key", "received_at"), prior_claims, ttl_seconds)
     booked = payments.select(F.col("idempotency_key").alias("effective_key"),
                              F.col("payment_id").alias("stored_payment_id"))
     heads = claimed.where(F.col("claimed")).groupBy("effective_key").agg(

@@ -1,6 +1,6 @@
 """Explicit schemas of every table and record the jobs read or write.
 
-Reads never infer: a file whose columns do not match fails the read.
+Reads never guess types. Payment requests and streams are checked against these schemas first.
 """
 
 from pyspark.sql import types as T

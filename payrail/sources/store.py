@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -52,7 +53,7 @@ def read_records(spark: SparkSession, store_dir: str, record_type: str, schema)
     paths = committed_paths(spark, store_dir)
     if not paths:
         return None
-    df = spark.read.option("basePath", store_dir).parquet(*paths)
-    df = df.where(F.col("record_type") == record_type)
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+    # The schema is given, as a commit without rows has no files to infer it from.
+    declared = StructType([*schema.fields, StructField("record_type", StringType())])
+    df = spark.read.schema(declared).option("basePath", store_dir).parquet(*paths)
+    return df.where(F.col("record_type") == record_type).select(*schema.fieldNames())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from payrail import schemas
 
@@ -18,30 +19,38 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load payment submissions from all rails as typed rows (batch).
+def check_columns(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Fail unless the Parquet files below ``path`` hold exactly the declared columns and types.
 
-    Values are returned as stored: nothing is trimmed, recased, filled or dropped.
-    A file whose columns do not match the schema fails the read.
+    Spark would read a missing or renamed column as nulls. All footers are merged in one
+    Spark job; files that disagree on a type fail there. A column that only some of the
+    files lack goes unnoticed.
     """
-    return spark.read.schema(schemas.PAYMENT_REQUESTS).format(fmt).load(path)
+    found = {f.name: f.dataType for f in spark.read.option("mergeSchema", "true").parquet(path).schema}
+    wanted = {f.name: f.dataType for f in declared}
+    wrong = sorted(name for name in found.keys() | wanted.keys() if found.get(name) != wanted.get(name))
+    if wrong:
+        raise ValueError(f"{path}: missing, unknown or wrongly typed columns: {', '.join(wrong)}")
 
 
-def read_requests_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same submissions read as a stream, with the same schema."""
-    reader = spark.readStream.schema(schemas.PAYMENT_REQUESTS).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Load payment submissions from all rails as typed rows (batch).
+
+    Values are returned as stored: nothing is trimmed, recased, filled or dropped.
+    Files whose columns do not match the schema fail the read.
+    """
+    check_columns(spark, path, schemas.PAYMENT_REQUESTS)
+    return spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(path)
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """One table of a table folder as a file stream, with its declared schema.
 
-    The table may be one file or a folder of part files; a missing table fails.
+    The table may be one file or a folder of part files. A missing table fails, and so
+    do files whose columns do not match when the stream starts.
     """
+    check_columns(spark, table_path(base_dir, name), schemas.TABLES[name])
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     path = hadoop.Path(table_path(base_dir, name))
     is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()

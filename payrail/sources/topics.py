@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,3 @@ def publish(records: DataFrame, log_dir: str, partitions: int | None = None) ->
     n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (records.repartition(n, "topic", "key").sortWithinPartitions("topic", "key", "position")
      .write.mode("append").partitionBy("topic").parquet(log_dir))
-
-
-def topic_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

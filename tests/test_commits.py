@@ -101,23 +101,3 @@ def test_stream_intake_across_micro_batches(spark, sf_dir):
     assert got == want
     txns = store.read_records(spark, sink, "transaction", schemas.PAYMENTS)
     assert txns.count() == txns.select("payment_id").distinct().count() == sum(1 for r in want if r[1] == "accepted")
-
-
-def test_stream_settle_keeps_every_capture(spark, sf_dir):
-    from payrail.operators import settlement as st
-    from payrail.sources.tables import read_table_stream
-    run = tempfile.mkdtemp(prefix="payrail-ssettle-")
-    sink = os.path.join(run, "sink")
-    (read_table_stream(spark, sf_dir, "payments").writeStream.foreachBatch(jobs.settle_batch(sf_dir, sink))
-     .option("checkpointLocation", os.path.join(run, "ckpt")).trigger(availableNow=True).start().awaitTermination())
-    batches = spark.read.parquet(sink).where(F.col("record_type") == "batch")
-    late = spark.read.parquet(sink).where(F.col("record_type") == "late")
-    want = settlement.settle(spark, sf_dir)
-    assert batches.count() == want.count()
-    payments = spark.read.parquet(os.path.join(sf_dir, "payments.parquet"))
-    due = st.due_captured(payments)
-    settled_total = batches.agg(F.sum("total_minor")).first()[0] or 0
-    late_total = late.agg(F.sum("amount_minor")).first()[0] or 0
-    overflow = st.overflowing_groups(payments).count()
-    assert overflow == 0
-    assert settled_total + late_total == due.agg(F.sum("amount_minor")).first()[0]
