@@ -7,7 +7,7 @@ The package is organised by layer:
 * ``operators`` - DataFrame -> DataFrame steps (intake, events, lifecycle, ledger,
   fraud, settlement, reports) plus the skew-safe ordered scans they share.
 * ``plans``     - whole jobs that read a table folder and return a result.
-* ``streaming`` - the same jobs on Structured Streaming, with checkpointed state.
+* ``streaming`` - the same jobs on Structured Streaming, with committed results as their state.
 """
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Structured Streaming forms of the jobs, with checkpointed progress and keyed state."""
+"""Structured Streaming forms of the jobs, with checkpointed progress and committed results as state."""
