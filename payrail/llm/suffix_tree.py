@@ -13,18 +13,21 @@ up at least a set share of all words each, which bounds their number at any size
 from __future__ import annotations
 
 import sys
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from math import log, log10
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.shipping import ship_by_value
 from payrail.session import ensure_checkpoint_dir
 
-END = ""  # one after every text; also what comes before its first word
+END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 1e-4  # share of all words that a context makes up at least
 MIN_NEXT = 2e-6  # share of a context with a certain next word
 MAX_LENGTH = 2
@@ -32,9 +35,9 @@ DISCOUNT = 0.5
 CHUNK_BYTES = 12 << 20
 
 
-def _tokens(text: str | None) -> list[str]:
-    """A-Z lower-cased, words between ASCII white space, then the end."""
-    return [*(w.decode() for w in (text or "").encode().lower().split()), END]
+def _tokens(text: str | None) -> list[bytes]:
+    """A-Z lower-cased, words (UTF-8) between ASCII white space, then the end."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 @dataclass
@@ -54,18 +57,17 @@ class Level:
 
 @dataclass
 class SuffixTree:
-    words: dict[str, int]
+    words: dict[bytes, int]
     total: int
     distinct: int
     levels: list[Level] = field(default_factory=list)
 
     def contexts(self, ids: np.ndarray) -> list[np.ndarray]:
         """For each level, the context that ends at each word, or -1."""
-        out, before = [], np.zeros(len(ids), np.int64)
-        for level in self.levels:
-            found = _find(level.keys, np.where((before >= 0) & (ids >= 0), before * len(self.words) + ids, -1))
-            out.append(found)
-            before = np.concatenate(([-1], found[:-1]))
+        out = [ids]  # every frequent word is a context
+        for level in self.levels[1:]:
+            before = np.concatenate(([-1], out[-1][:-1]))
+            out.append(_find(level.keys, np.where((before >= 0) & (ids >= 0), before * len(self.words) + ids, -1)))
         return out
 
     def score(self, ids: np.ndarray, root_log: np.ndarray) -> np.ndarray:
@@ -88,9 +90,17 @@ def _closed(keys: list[int]) -> np.ndarray:
     return np.array([*keys, np.iinfo(np.int64).max], np.int64)
 
 
-def _split(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lowered, F.lit(r"([^\x20\x09-\x0D]+)"))
+def count_words(texts: DataFrame) -> DataFrame:
+    """Rows (word, n) for every word of the column ``text``; each text has one end."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: Counter[bytes] = Counter()
+            for text in batch["text"]:
+                counts.update(_tokens(text))
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    return texts.select("text").mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _count_next(texts: DataFrame, tree: SuffixTree) -> list[tuple[int, int]]:
@@ -112,8 +122,8 @@ def _count_next(texts: DataFrame, tree: SuffixTree) -> list[tuple[int, int]]:
     return sorted((r["key"], r["n"]) for r in counts.where(F.col("n") >= least).collect())
 
 
-def _ids(tokens: list[str], words: dict[str, int]) -> np.ndarray:
-    return np.fromiter((words.get(t, -1) for t in tokens), np.int64, len(tokens))
+def _ids(tokens: list[bytes], words: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(words.get, tokens, repeat(-1)), np.int64, len(tokens))
 
 
 def _add_next(tree: SuffixTree, counts: list[tuple[int, int]], totals: list[int], root: list[float],
@@ -153,14 +163,13 @@ def tree_log(tree: SuffixTree, context: list[int], words: list[int], root: list[
     return logs
 
 
-def fit_suffix_tree(texts: DataFrame, max_length: int = MAX_LENGTH) -> SuffixTree:
-    """Count words and contexts over all of ``texts`` (column ``text``)."""
-    words = texts.select(F.explode(F.concat(_split(F.col("text")), F.array(F.lit(END)))).alias("word")).groupBy("word").count()
-    n_texts = texts.select(F.sum(F.size(_split(F.col("text"))) + 1)).first()[0] or 0
-    counted = words.groupBy().agg(F.count("*").alias("distinct"), F.collect_list(
-        F.when(F.col("count") >= max(2, MIN_CONTEXT * n_texts), F.struct("word", "count"))).alias("frequent")).first()
-    frequent = sorted(((r["word"], r["count"]) for r in counted["frequent"]), key=lambda r: (-r[1], r[0]))
-    tree = SuffixTree({w: i for i, (w, _) in enumerate(frequent)}, n_texts, counted["distinct"])
+def fit_suffix_tree(texts: DataFrame, words: DataFrame, max_length: int = MAX_LENGTH) -> SuffixTree:
+    """Count contexts over all of ``texts`` (column ``text``), whose word counts are ``words``."""
+    size = words.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
+    total = size["total"] or 0
+    often = words.where(F.col("n") >= max(2, MIN_CONTEXT * total)).collect()
+    frequent = sorted(((bytes(r["word"]), r["n"]) for r in often), key=lambda r: (-r[1], r[0]))
+    tree = SuffixTree({w: i for i, (w, _) in enumerate(frequent)}, total, size["distinct"])
     if not frequent:
         return tree
     root = [log10((n + 1) / (tree.total + tree.distinct + 1)) for _, n in frequent]
@@ -189,19 +198,20 @@ def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) ->
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(True)).alias("learned"))
-    tree = fit_suffix_tree(docs.where("learned").select("text"), max_length)
+    texts = docs.where("learned").select("text")
+    words = count_words(texts).checkpoint()
+    tree = fit_suffix_tree(texts, words, max_length)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1)))
 
-    def count_words(rows: pd.DataFrame) -> pd.DataFrame:
-        counts: dict[str, int] = {}
-        for text, learned in zip(rows["text"], rows["learned"]):
-            for t in _tokens(text):
-                counts[t] = counts.get(t, 0) + learned
-        return pd.DataFrame({"chunk": rows["chunk"].iat[0], "word": list(counts), "n": list(counts.values())})
+    def find_words(rows: pd.DataFrame) -> pd.DataFrame:
+        found: set[bytes] = set()
+        for text in rows["text"]:
+            found.update(_tokens(text))
+        return pd.DataFrame({"chunk": rows["chunk"].iat[0], "word": list(found)})
 
-    words = chunked.groupBy("chunk").applyInPandas(count_words, "chunk bigint, word string, n bigint")
-    counts = words.select("chunk", "word", F.sum("n").over(Window.partitionBy("word")).alias("n"))
+    counts = (chunked.groupBy("chunk").applyInPandas(find_words, "chunk bigint, word binary").join(words, "word", "left")
+              .select("chunk", "word", F.coalesce("n", F.lit(0)).alias("n")))
     shared = spark.sparkContext.broadcast(tree)
 
     def score_chunk(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
