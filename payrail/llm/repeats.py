@@ -3,6 +3,10 @@
 Every window of a text has an anchor: the gram inside it with the smallest hash. Equal
 windows have equal anchors, so only neighbouring windows around an anchor that occurs
 again need a look. They travel as one packed string to the task of their anchor.
+
+A common phrase may be the anchor of runs in a third of all texts. Such runs are cut into
+pieces of windows that have the anchor at nearly the same place. What all windows of a
+piece share is longer than the phrase, and its hash spreads the pieces over the tasks.
 """
 
 from __future__ import annotations
@@ -15,12 +19,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from payrail.functions.shipping import ship_by_value
 from payrail.session import ensure_checkpoint_dir
 
 _FACTOR, _BLOCK = 0x9E3779B97F4A7C15, 1 << 22
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+CROWD = 10_000  # runs around one anchor that one task compares
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -86,12 +92,26 @@ def _runs(text: str | None, unit: Unit) -> tuple:
     return raw, starts, ends, first, last, anchor, hashes[anchor].view(np.int64)
 
 
-def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+def _pieces(first: int, last: int, anchor: int, window: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut the windows first to last by the anchor's place in them.
+
+    Yields each piece's first and last window and the start and end of what all windows
+    with the anchor at these places share. Equal windows fall into equal pieces.
+    """
+    width = max(1, window // 4)
+    for place in range((anchor - last) // width * width, anchor - first + 1, width):
+        yield (max(first, anchor - place - width + 1), min(last, anchor - place),
+               anchor - place, anchor - place - width + 1 + window)
+
+
+def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame], pd.DataFrame],
+                   crowd: int = CROWD) -> DataFrame:
     """Rows (key, copies, spans) of the distinct texts in ``docs`` (doc_id, text, key).
 
     ``key`` is a hash of the text. ``compare`` gets packed runs (anchor, key, first, n, at,
     packed) with whole anchors and returns spans (key, start, end) that repeated windows
-    cover. Of equal texts only one takes part; ``copies`` tells how many there are.
+    cover. Of equal texts only one takes part; ``copies`` tells how many there are. Runs
+    around an anchor with more than ``crowd`` of them are compared piece by piece.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -102,17 +122,25 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame]
     marked = docs.select("key", "doc_id", anchors("text").alias("anchors")).groupBy("key").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("anchors").alias("anchors")).checkpoint()
     places = marked.select("key", F.posexplode("anchors").alias("run", "anchor"))
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    chosen = (places.join(shared, "anchor").groupBy("key").agg(F.collect_list("run").alias("runs"))
+    shared = places.groupBy("anchor").count().where("count > 1")
+    crowded = F.collect_list(F.when(F.col("count") > crowd, F.col("run")))  # leaves out nulls
+    chosen = (places.join(shared, "anchor").groupBy("key").agg(F.collect_list("run").alias("runs"), crowded.alias("crowded"))
               .join(marked.select("key", "first_id"), "key"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, runs in zip(batch["key"], batch["text"], batch["runs"]):
+            for key, text, runs, split in zip(batch["key"], batch["text"], batch["runs"], batch["crowded"]):
                 raw, starts, ends, first, last, anchor, marks = _runs(text, unit)
-                rows += [(marks[r], key, first[r], last[r] - first[r] + 1, anchor[r] - first[r],
-                          raw[starts[first[r]]:ends[last[r] + unit.window - 1]]) for r in np.sort(runs)]
+
+                def packed(mark: int, a: int, b: int, at: int) -> tuple:
+                    return mark, key, a, b - a + 1, at - a, raw[starts[a]:ends[b + unit.window - 1]]
+
+                rows += [packed(marks[r], first[r], last[r], anchor[r]) for r in np.setdiff1d(runs, split)]
+                for r in np.sort(split):
+                    for a, b, start, end in _pieces(int(first[r]), int(last[r]), int(anchor[r]), unit.window):
+                        mark = xxh64_intdigest(raw[starts[start]:ends[end - 1]]) - (1 << 63)
+                        rows.append(packed(mark, a, b, int(anchor[r])))
             yield pd.DataFrame(rows, columns=["anchor", "key", "first", "n", "at", "packed"])
 
     def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +154,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame]
                                 "end": again["first"] + again["n"] + unit.window - 1})
             yield compare(rows.drop_duplicates("packed", ignore_index=True))
 
-    texts = docs.join(chosen, "key").where("doc_id <=> first_id").select("key", "text", "runs")
+    texts = docs.join(chosen, "key").where("doc_id <=> first_id").select("key", "text", "runs", "crowded")
     packed = texts.mapInPandas(pack, "anchor bigint, key bigint, first bigint, n bigint, at bigint, packed binary")
     spans = packed.repartition("anchor").mapInPandas(compare_all, "key bigint, start bigint, end bigint")
     found = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -152,10 +180,11 @@ def covered(n: int, spans: np.ndarray | None, copies: float, window: int) -> np.
     return np.cumsum(edges[:-1]) > 0
 
 
-def with_repeats(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+def with_repeats(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame], pd.DataFrame],
+                 crowd: int = CROWD) -> DataFrame:
     """``docs`` (doc_id, text) with ``copies`` and ``spans``; both null where nothing repeats."""
     keyed = docs.withColumn("key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return keyed.join(repeated_spans(keyed, unit, compare), "key", "left").drop("key")
+    return keyed.join(repeated_spans(keyed, unit, compare, crowd), "key", "left").drop("key")
 
 
 ship_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.shipping import ship_by_value
-from payrail.llm.repeats import Unit, covered, flagged_spans, with_repeats
+from payrail.llm.repeats import CROWD, Unit, covered, flagged_spans, with_repeats
 
 LENGTH = 400
 SHALLOW = 32
@@ -119,7 +119,7 @@ def split_bytes(raw: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
     return raw, places[:-1], places[1:]
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 100) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 100, crowd: int = CROWD) -> DataFrame:
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept) for (doc_id, text) rows.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes over it also starts
@@ -139,7 +139,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 1
             out.append((len(raw), int(gone.sum()), runs, raw[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = with_repeats(docs.select("doc_id", "text"), unit, lambda rows: match_strings(rows, length))
+    found = with_repeats(docs.select("doc_id", "text"), unit, lambda rows: match_strings(rows, length), crowd)
     return found.select("doc_id", keep("text", "copies", "spans").alias("k")).select("doc_id", "k.*")
 
 

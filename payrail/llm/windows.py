@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.shipping import ship_by_value
-from payrail.llm.repeats import Unit, covered, flagged_spans, with_repeats
+from payrail.llm.repeats import CROWD, Unit, covered, flagged_spans, with_repeats
 
 WINDOW = 35
 
@@ -51,7 +51,7 @@ def count_windows(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     return flagged_spans(rows, np.bincount(ranks)[ranks] > 1, row, offset, window)
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = 8) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = 8, crowd: int = CROWD) -> DataFrame:
     """Rows (doc_id, n_words, n_removed, kept) for (doc_id, text) rows.
 
     A word goes if a window over it occurs anywhere else, in the same text too; ``kept``
@@ -69,7 +69,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = 8
             out.append((len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    found = with_repeats(docs.select("doc_id", "text"), unit, lambda rows: count_windows(rows, window))
+    found = with_repeats(docs.select("doc_id", "text"), unit, lambda rows: count_windows(rows, window), crowd)
     return found.select("doc_id", keep("text", "copies", "spans").alias("k")).select("doc_id", "k.*")
 
 

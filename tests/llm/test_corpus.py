@@ -95,13 +95,14 @@ def test_anchors_find_all_close_fingerprints(spark):
     assert found == {frozenset((a, b)) for a, b in zip(base, near) if (a ^ b).bit_count() <= 3}
 
 
-def test_repeated_windows_and_strings_equal_brute_force(docs, nothing):
+@pytest.mark.parametrize("crowd", [1, 10_000])
+def test_repeated_windows_and_strings_equal_brute_force(docs, nothing, crowd):
     rows = docs.select("doc_id", "text").collect()
     words = [words_of(r["text"]) for r in rows]
-    got = Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in windows.remove_repeated_windows(docs, 12, 4).collect())
+    got = Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in windows.remove_repeated_windows(docs, 12, 4, crowd).collect())
     assert got == Counter((r["doc_id"], len(w), n) for r, w, n in zip(rows, words, without_repeats(words, 12)))
     raw = [(r["text"] or "").encode() for r in rows]
-    got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in suffixes.remove_repeated_strings(docs, 60, 20).collect())
+    got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in suffixes.remove_repeated_strings(docs, 60, 20, crowd).collect())
     assert got == Counter((r["doc_id"], len(t), n) for r, t, n in zip(rows, raw, without_repeats(raw, 60)))
     assert windows.remove_repeated_windows(nothing).count() == suffixes.remove_repeated_strings(nothing).count() == 0
 
