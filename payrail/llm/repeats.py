@@ -122,9 +122,12 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame]
     marked = docs.select("key", "doc_id", anchors("text").alias("anchors")).groupBy("key").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("anchors").alias("anchors")).checkpoint()
     places = marked.select("key", F.posexplode("anchors").alias("run", "anchor"))
-    shared = places.groupBy("anchor").count().where("count > 1")
+    # Spark splits a common key's rows only if both sides are shuffled for the join. Counts are not, as
+    # they lie by anchor already; a join by the inverted anchor makes sure that they are.
+    shared = places.groupBy("anchor").count().where("count > 1").select(F.bitwise_not("anchor").alias("inverted"), "count")
     crowded = F.collect_list(F.when(F.col("count") > crowd, F.col("run")))  # leaves out nulls
-    chosen = (places.join(shared, "anchor").groupBy("key").agg(F.collect_list("run").alias("runs"), crowded.alias("crowded"))
+    chosen = (places.join(shared, F.bitwise_not("anchor") == F.col("inverted"))
+              .groupBy("key").agg(F.collect_list("run").alias("runs"), crowded.alias("crowded"))
               .join(marked.select("key", "first_id"), "key"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
