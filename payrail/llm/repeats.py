@@ -144,18 +144,25 @@ def repeated_spans(docs: DataFrame, unit: Unit, compare: Callable[[pd.DataFrame]
                     for a, b, start, end in _pieces(int(first[r]), int(last[r]), int(anchor[r]), unit.window):
                         mark = xxh64_intdigest(raw[starts[start]:ends[end - 1]]) - (1 << 63)
                         rows.append(packed(mark, a, b, int(anchor[r])))
-            yield pd.DataFrame(rows, columns=["anchor", "key", "first", "n", "at", "packed"])
+            found = pd.DataFrame(rows, columns=["anchor", "key", "first", "n", "at", "packed"])
+            # Equal runs are known to be repeated; one of them goes on to meet those of other batches.
+            known = found[found.duplicated("packed", keep=False)]
+            yield known.assign(anchor=known["key"], packed=None)
+            yield found.drop_duplicates("packed")
 
     def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [b for b in batches if len(b)]
         if rows:
+            rows = pd.concat(rows, ignore_index=True)
+            known = rows["packed"].isna()
             # Repeated rows of the table pack the same run twice.
-            rows = pd.concat(rows, ignore_index=True).drop_duplicates(["key", "first"])
+            known, rows = rows[known], rows[~known].drop_duplicates(["key", "first"])
             # All windows of a run that occurs again are repeated; the others meet one of its kind.
-            again = rows[rows.duplicated("packed", keep=False)]
+            again = pd.concat([known, rows[rows.duplicated("packed", keep=False)]])
             yield pd.DataFrame({"key": again["key"], "start": again["first"],
                                 "end": again["first"] + again["n"] + unit.window - 1})
-            yield compare(rows.drop_duplicates("packed", ignore_index=True))
+            if len(rows):
+                yield compare(rows.drop_duplicates("packed", ignore_index=True))
 
     texts = docs.join(chosen, "key").where("doc_id <=> first_id").select("key", "text", "runs", "crowded")
     packed = texts.mapInPandas(pack, "anchor bigint, key bigint, first bigint, n bigint, at bigint, packed binary")
