@@ -87,7 +87,7 @@ def _links_at(prints: np.ndarray, home: np.ndarray, max_bits: int) -> list[tuple
     group = np.arange(len(prints))
     links = []
     for i in range(n_home):
-        close = np.flatnonzero(np.bitwise_count(prints[i] ^ prints) <= max_bits)
+        close = np.flatnonzero(np.bitwise_count((prints[i] ^ prints).view(np.uint64)) <= max_bits)
         others = np.unique(group[close])
         for g in others[others != group[i]].tolist():
             links.append((int(prints[i]), int(prints[close[group[close] == g][0]])))

@@ -88,10 +88,11 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
 
 def test_anchors_find_all_close_fingerprints(spark):
     rng = random.Random(5)
-    base = [rng.getrandbits(63) for _ in range(30)]
-    near = [b ^ sum(1 << i for i in rng.sample(range(63), rng.randint(1, 4))) for b in base]
-    links = simhash.link_fingerprints(spark.createDataFrame([(p,) for p in {*base, *near}], "fingerprint bigint"))
-    found = {frozenset(map(int, r)) for r in links.collect()}
+    base = [rng.getrandbits(64) for _ in range(60)]
+    near = [b ^ sum(1 << i for i in {63 - 63 * (n % 2), *rng.sample(range(64), rng.randint(1, 3))}) for n, b in enumerate(base)]
+    signed = [(p - (p >> 63 << 64),) for p in {*base, *near}]
+    links = simhash.link_fingerprints(spark.createDataFrame(signed, "fingerprint bigint"))
+    found = {frozenset(p % (1 << 64) for p in r) for r in links.collect()}
     assert found == {frozenset((a, b)) for a, b in zip(base, near) if (a ^ b).bit_count() <= 3}
 
 
