@@ -1,38 +1,50 @@
 """How likely texts are under a probabilistic suffix tree of words.
 
-The root holds the counts of every word. Longer contexts are sequences of frequent
-words; one is retained if its next-word distribution tells enough that the distribution
-of its longest retained suffix doesn't. A word is scored in the state of the longest
-retained context before it; what that state hasn't seen falls back to shorter ones.
-
-Root counts cover the whole vocabulary, which grows with the corpus, so they are never
-in one place: every chunk of documents gets the counts of its own words. Contexts make
-up at least a set share of all words each, which bounds their number at any size.
+The root holds the counts of every word. Longer contexts are sequences of words; one is
+retained if its next-word distribution tells enough that the distribution of its longest
+retained suffix doesn't. A word is scored in the state of the longest retained context
+before it; what that state hasn't seen falls back to shorter ones.
+
+The tree grows with the corpus, so it is never in one place. Texts are kept in chunks,
+and each chunk asks for sums over all chunks: how often its own words and word sequences
+occur, and how much its own contexts tell. The sums are made in buckets of keys.
 """
 
 from __future__ import annotations
 
+import gc
 import sys
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
-from math import log, log10
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterator
+from functools import reduce
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from payrail.functions.shipping import ship_by_value
 from payrail.session import ensure_checkpoint_dir
 
 END = b""  # one after every text; also what comes before its first word
-MIN_CONTEXT = 1e-4  # share of all words that a context makes up at least
-MIN_NEXT = 2e-6  # share of a context with a certain next word
+MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
+MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
 MAX_LENGTH = 2
 DISCOUNT = 0.5
 CHUNK_BYTES = 12 << 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
+
+Table = tuple[np.ndarray, np.ndarray]  # sorted distinct keys; rows of values, a column for each key
+
+_CHUNK = "chunk bigint, doc_id array<string>, learned array<boolean>, lengths binary, words binary, ids binary"
+_ASKED = "chunk bigint, part int, bucket int, keys binary, sums binary"
+_ANSWER = "chunk bigint, part int, bucket int, sums binary, total double, distinct bigint"
+_SCORES = ("doc_id string, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+           "base_score double, score double")
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -40,152 +52,136 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-@dataclass
-class Level:
-    """Contexts of one length. ``keys`` (sorted) name them: shorter context * words + last word.
-
-    ``next_keys`` (sorted) are context * words + next word with their log10 probabilities;
-    ``backoff`` is added for all other words. ``retained`` tells which contexts are states.
-    """
-
-    keys: np.ndarray
-    retained: np.ndarray
-    backoff: np.ndarray
-    next_keys: np.ndarray
-    next_log: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    words: dict[bytes, int]
-    total: int
-    distinct: int
-    levels: list[Level] = field(default_factory=list)
-
-    def contexts(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For each level, the context that ends at each word, or -1."""
-        out = [ids]  # every frequent word is a context
-        for level in self.levels[1:]:
-            before = np.concatenate(([-1], out[-1][:-1]))
-            out.append(_find(level.keys, np.where((before >= 0) & (ids >= 0), before * len(self.words) + ids, -1)))
-        return out
-
-    def score(self, ids: np.ndarray, root_log: np.ndarray) -> np.ndarray:
-        """log10 probabilities of the words; ``ids`` begin with the end of the text before."""
-        logs = root_log
-        for level, context in zip(self.levels, self.contexts(ids[:-1])):
-            state = (context >= 0) & level.retained[context]
-            known = _find(level.next_keys, np.where(state & (ids[1:] >= 0), context * len(self.words) + ids[1:], -1))
-            logs = np.where(known >= 0, level.next_log[known], np.where(state, logs + level.backoff[context], logs))
-        return logs
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed, first bytes first: they are mostly alike."""
+    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in sorted ``keys`` (with a last entry that matches nothing), or -1."""
-    at = np.searchsorted(keys[:-1], wanted)
-    return np.where(keys[at] == wanted, at, -1) if len(keys) else np.full(len(wanted), -1)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).reshape(-1).view(kind)
 
 
-def _closed(keys: list[int]) -> np.ndarray:
-    return np.array([*keys, np.iinfo(np.int64).max], np.int64)
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chunks of texts as numbers of their words, the most frequent first."""
+    number = count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        for _, rows in batch.groupby(batch["size"].cumsum() // CHUNK_BYTES):
+            known: defaultdict[bytes, int] = defaultdict(count().__next__)
+            texts = [np.fromiter(map(known.__getitem__, t), np.int32, len(t)) for t in map(_tokens, rows["text"])]
+            ids, words = np.concatenate(texts), np.fromiter(map(xxh64_intdigest, known, repeat(42)), np.uint64, len(known))
+            order = np.argsort(-np.bincount(ids), kind="stable")
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order), dtype=np.int32)
+            yield pd.DataFrame({"chunk": [next(number)], "doc_id": [rows["doc_id"].tolist()], "learned": [rows["learned"].tolist()],
+                                "lengths": [_pack(np.array([len(t) for t in texts]))], "words": [_pack(words[order])],
+                                "ids": [_pack(rank[ids])]})
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Rows (word, n) for every word of the column ``text``; each text has one end."""
+def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarray, max_length: int,
+                 scale: float) -> Generator[list[Table], list[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Whether each word is known, its log10 probability by root counts, and that in the tree.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch["text"]:
-                counts.update(_tokens(text))
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-    return texts.select("text").mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _count_next(texts: DataFrame, tree: SuffixTree) -> list[tuple[int, int]]:
-    """(context * words + next word, count) for the longest contexts so far."""
-    shared, least = texts.sparkSession.sparkContext.broadcast(tree), max(2, int(MIN_NEXT * tree.total))
-
-    def count(batches):
-        model = shared.value
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                ids = _ids([END, *_tokens(text)], model.words)
-                context = model.contexts(ids[:-1])[-1]
-                found.append((context * len(model.words) + ids[1:])[(context >= 0) & (ids[1:] >= 0)])
-            keys, n = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
-            yield pd.DataFrame({"key": keys, "n": n})
-
-    counts = texts.mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    return sorted((r["key"], r["n"]) for r in counts.where(F.col("n") >= least).collect())
-
-
-def _ids(tokens: list[bytes], words: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(words.get, tokens, repeat(-1)), np.int64, len(tokens))
-
-
-def _add_next(tree: SuffixTree, counts: list[tuple[int, int]], totals: list[int], root: list[float],
-              suffixes: list[list[int]]) -> None:
-    """Turn the last level's counts into distributions and test which contexts tell enough."""
-    level, width = tree.levels[-1], len(tree.words)
-    after: dict[int, list[tuple[int, int]]] = {}
-    for key, n in counts:
-        after.setdefault(key // width, []).append((key % width, n))
-    next_keys, next_log = [], []
-    for context, seen in after.items():
-        total = max(totals[context], sum(n for _, n in seen))
-        words = [w for w, _ in seen]
-        shorter = 10.0 ** tree_log(tree, suffixes[context], words, root)
-        free = 1 - sum(n - DISCOUNT for _, n in seen) / total
-        backoff = log(free / max(1 - float(shorter.sum()), 1e-9))
-        gain = sum(n * log((n - DISCOUNT) / total / p) for (_, n), p in zip(seen, shorter))
-        gain += (total - sum(n for _, n in seen)) * backoff
-        if gain > len(seen) * log(total) / 2:  # worth its parameters
-            level.retained[context], level.backoff[context] = True, backoff / log(10)
-            next_keys += [context * width + w for w in words]
-            next_log += [log10((n - DISCOUNT) / total) for _, n in seen]
-    order = np.argsort(next_keys) if next_keys else []
-    level.next_keys = _closed([next_keys[i] for i in order])
-    level.next_log = np.array([*(next_log[i] for i in order), 0.0])
-
-
-def tree_log(tree: SuffixTree, context: list[int], words: list[int], root: list[float]) -> np.ndarray:
-    """log10 probabilities of ``words`` after ``context`` (word numbers) in the tree so far."""
-    logs = np.array([root[w] for w in words])
-    ids = np.array(context, np.int64)
-    for length in range(1, len(context) + 1):
-        level, state = tree.levels[length - 1], int(tree.contexts(ids[-length:])[length - 1][-1])
-        if state >= 0 and level.retained[state]:
-            known = _find(level.next_keys, state * len(tree.words) + np.array(words, np.int64))
-            logs = np.where(known >= 0, level.next_log[known], logs + level.backoff[state])
-    return logs
-
-
-def fit_suffix_tree(texts: DataFrame, words: DataFrame, max_length: int = MAX_LENGTH) -> SuffixTree:
-    """Count contexts over all of ``texts`` (column ``text``), whose word counts are ``words``."""
-    size = words.agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
-    total = size["total"] or 0
-    often = words.where(F.col("n") >= max(2, MIN_CONTEXT * total)).collect()
-    frequent = sorted(((bytes(r["word"]), r["n"]) for r in often), key=lambda r: (-r[1], r[0]))
-    tree = SuffixTree({w: i for i, (w, _) in enumerate(frequent)}, total, size["distinct"])
-    if not frequent:
-        return tree
-    root = [log10((n + 1) / (tree.total + tree.distinct + 1)) for _, n in frequent]
-    keys, totals = list(range(len(frequent))), [n for _, n in frequent]
-    paths = [[i] for i in keys]
+    Yields tables and gets their values back, summed over all chunks. ``learned`` (1 or 0)
+    tells which words count. ``scale`` matters only after the first answer.
+    """
+    order = np.argsort(words)
+    times = np.empty(len(words))
+    times[order] = (yield [(words[order], np.bincount(ids, learned, len(words))[order][None])])[0][0]
+    before = np.concatenate(([end], ids[:-1]))
+    base = (np.log10(times + 1) - scale)[ids]
+    logs, last = base.copy(), words[ids]
+    context, n_context, seen = words[before], times[before], times[ids]
+
+    def sequences() -> tuple[np.ndarray, np.ndarray, np.ndarray, Table]:
+        """Keys of context and word, and the table of those that can occur often enough."""
+        longer = context * _STEP + last
+        at = np.flatnonzero((n_context >= MIN_CONTEXT) & (seen >= MIN_NEXT))
+        keys, place = np.unique(longer[at], return_inverse=True)
+        return longer, at, place, (keys, np.bincount(place, learned[at], len(keys))[None])
+
+    longer, at, place, table = sequences()
+    answer = (yield [table])[0][0]
     for length in range(1, max_length + 1):
-        none = np.zeros(len(keys) + 1)
-        tree.levels.append(Level(_closed(keys), none.astype(bool), none.copy(), _closed([]), np.zeros(1)))
-        counts = _count_next(texts, tree)
-        _add_next(tree, counts, totals, root, [p[1:] for p in paths])
-        longer = [(k, n) for k, n in counts if n >= MIN_CONTEXT * tree.total]
-        paths = [[*paths[k // len(frequent)], k % len(frequent)] for k, _ in longer]
-        keys, totals = [k for k, _ in longer], [n for _, n in longer]
-        if not keys:
-            break
-    return tree
+        seen = np.zeros(len(ids))
+        seen[at] = answer[place]
+        # What each context tells. A sequence's share in this chunk adds its share of the sum.
+        inside = np.flatnonzero(n_context >= MIN_CONTEXT)
+        contexts, of = np.unique(context[inside], return_inverse=True)
+        n, total, known = seen[inside], n_context[inside], seen[inside] >= MIN_NEXT
+        own, shorter = np.where(known, learned[inside], 0.0), 10 ** logs[inside]
+        inner = np.where(known, (n - DISCOUNT) / total, 1.0)
+        tells = np.stack([np.bincount(of, x, len(contexts)) for x in (
+            own, own / np.maximum(n, 1), own / np.maximum(n, 1) * shorter, own * np.log(inner / shorter))])
+        asked = [(contexts, tells)]
+        if length < max_length:  # no context reaches back over the end of a text
+            context = np.concatenate(([0], longer[:-1])).astype(np.uint64)
+            n_context = np.where(before == end, 0.0, np.concatenate(([0.0], seen[:-1])))
+            longer, at, place, table = sequences()
+            asked.append(table)
+        sums, *more = yield asked
+        answer = more[0][0] if more else None
+        in_all = np.ones(len(contexts))
+        in_all[of] = total
+        n_seen, different, covered, gain = sums
+        backoff = np.log((1 - (n_seen - DISCOUNT * different) / in_all) / np.maximum(1 - covered, 1e-9))
+        retained = gain + (in_all - n_seen) * backoff > different * np.log(in_all) / 2  # worth its parameters
+        logs[inside] = np.where(retained[of], np.where(known, np.log10(inner), logs[inside] + backoff[of] / np.log(10)), logs[inside])
+    return times[ids] > 0, base, logs
+
+
+def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turn: int, max_length: int, total: float, distinct: int,
+           ) -> list[Table] | pd.DataFrame:
+    """What a chunk asks after ``turn`` answers, or its scores after the last."""
+    words, ids, lengths = _unpack(chunk["words"], np.uint64), _unpack(chunk["ids"], np.int32), _unpack(chunk["lengths"], np.int64)
+    ends = np.cumsum(lengths)
+    learned = np.repeat(np.array(chunk["learned"], float), lengths)
+    steps = _score_words(words, ids, int(ids[-1]), learned, max_length, float(np.log10(total + distinct + 1)))
+    asked = next(steps)
+    try:
+        for t in range(turn):
+            got = answers[answers["turn"] == t].sort_values("bucket")
+            asked = steps.send([np.concatenate([np.empty((len(values), 0)), *(
+                _unpack(s, np.float64).reshape(len(values), -1) for s in got.loc[got["part"] == part, "sums"])], axis=1)
+                for part, (_, values) in enumerate(asked)])
+    except StopIteration as done:
+        known, base, logs = (np.add.reduceat(x, ends - lengths, dtype=float) for x in done.value)
+        return pd.DataFrame({"doc_id": chunk["doc_id"], "learned": chunk["learned"], "n_tokens": lengths,
+                             "n_known": known.astype(int), "train_tokens": int(total), "base_score": base, "score": logs})
+    return asked
+
+
+def _deal(chunk: int, asked: list[Table], buckets: int) -> pd.DataFrame:
+    """Each table cut into equal ranges of keys."""
+    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
+    rows = []
+    for part, (keys, values) in enumerate(asked):
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        rows += [(chunk, part, b, _pack(keys[i:j]), _pack(values[:, i:j])) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    return pd.DataFrame(rows, columns=["chunk", "part", "bucket", "keys", "sums"])
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums over all chunks for one range of keys, sent back to each chunk in its order."""
+    keys = [_unpack(k, np.uint64) for k in rows["keys"]]
+    values = np.concatenate([_unpack(s, np.float64).reshape(-1, len(k)) for s, k in zip(rows["sums"], keys)], axis=1)
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.stack([np.bincount(at, v, len(found)) for v in values])
+    own = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+    first = np.arange(len(rows)) == 0
+    return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(sums[:, i]) for i in own], total=first * sums[0].sum(),
+                                                    distinct=first * int((sums[0] > 0).sum()))
+
+
+def _step(turn: int, last: bool, max_length: int, total: float, distinct: int, buckets: int,
+          ) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def go_on(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        out = _go_on(rows.iloc[0], answers, turn, max_length, total, distinct)
+        return out if last else _deal(rows["chunk"].iat[0], out, buckets)
+
+    return go_on
 
 
 def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -195,39 +191,33 @@ def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) ->
     train_tokens, base_score (root counts plus one alone) and score, both log10
     probabilities of the whole text. Null texts are empty: only their end is scored.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(True)).alias("learned"))
-    texts = docs.where("learned").select("text")
-    words = count_words(texts).checkpoint()
-    tree = fit_suffix_tree(texts, words, max_length)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1)))
-
-    def find_words(rows: pd.DataFrame) -> pd.DataFrame:
-        found: set[bytes] = set()
-        for text in rows["text"]:
-            found.update(_tokens(text))
-        return pd.DataFrame({"chunk": rows["chunk"].iat[0], "word": list(found)})
-
-    counts = (chunked.groupBy("chunk").applyInPandas(find_words, "chunk bigint, word binary").join(words, "word", "left")
-              .select("chunk", "word", F.coalesce("n", F.lit(0)).alias("n")))
-    shared = spark.sparkContext.broadcast(tree)
-
-    def score_chunk(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        model, known = shared.value, dict(zip(counts["word"], counts["n"]))
-        out, scale = [], log10(model.total + model.distinct + 1)
-        for doc_id, text, learned in zip(rows["doc_id"], rows["text"], rows["learned"]):
-            tokens = _tokens(text)
-            c = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
-            root = np.log10(c + 1.0) - scale
-            scores = model.score(_ids([END, *tokens], model.words), root)
-            out.append((doc_id, learned, len(tokens), int((c > 0).sum()), model.total, float(root.sum()), float(scores.sum())))
-        return pd.DataFrame(out, columns=["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return chunked.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
-        score_chunk, "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                     "base_score double, score double")
+    ensure_checkpoint_dir(docs.sparkSession)
+    chunks = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
+                         F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
+    chunks = chunks.mapInPandas(_cut, _CHUNK).checkpoint()
+    buckets = chunks.count() // 2 + 1
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, chunk in batch.iterrows():
+                yield _deal(chunk["chunk"], _go_on(chunk, None, 0, max_length, 0.0, 0), buckets)
+
+    answers: list[DataFrame] = []
+    total, distinct, asked = 0.0, 0, chunks.mapInPandas(begin, _ASKED)
+    for turn in range(1, max_length + 3):
+        answers.append(asked.groupBy("part", "bucket").applyInPandas(_add_up, _ANSWER).checkpoint())
+        asked = None
+        gc.collect()
+        docs.sparkSession.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once nothing refers to them
+        if turn == 1:
+            size = answers[0].agg(F.sum("total"), F.sum("distinct")).first()
+            total, distinct = size[0] or 0.0, size[1] or 0
+        last = turn == max_length + 2
+        so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
+                                          for t, a in enumerate(answers)])
+        asked = chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(
+            _step(turn, last, max_length, total, distinct, buckets), _SCORES if last else _ASKED)
+    return asked.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -171,6 +171,16 @@ def test_suffix_tree_beats_root_counts_on_held_out_texts(spark, nothing):
     assert suffix_tree.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_suffix_tree_learns_rare_words_of_a_large_corpus(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=1000)) + " seldom found here" * (i % 16 == 0)) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (900, "seldom found here")], "doc_id bigint, text string")
+    scored = [{r["doc_id"]: r for r in suffix_tree.score_texts(d, F.col("doc_id") < 900).collect()}
+              for d in (docs.coalesce(1), docs.repartition(5))]
+    assert scored[0][900]["score"] > scored[0][900]["base_score"] + 6  # "found" and "here" are all but certain
+    assert all(scored[1][i]["score"] == pytest.approx(r["score"]) for i, r in scored[0].items())
+
+
 def test_winnowing_keeps_rightmost_smallest_hashes(spark, docs):
     assert docs.select(winnowing.winnow(F.col("text"))).count() == docs.count()
     shared = " ".join(f"s{i}" for i in range(15))
