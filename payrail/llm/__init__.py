@@ -13,4 +13,7 @@ Each module holds one operator with a general interface on DataFrames, and a job
 * ``windows``       - repeated word windows in super-k-mer buckets.
 * ``suffix_tree``   - text likelihood under a probabilistic suffix tree.
 * ``chat``          - chat formatting with typed content parts.
+* ``minhash``       - near-duplicate groups through an LSH forest, confirmed on full shingle sets.
+* ``spelling``      - spelling variants found through pivotal bigrams.
+* ``ranking``       - ranked lexical search by exact matrix products.
 """
