@@ -3,8 +3,9 @@
 Near words are found through pivotal bigrams. Of each word's bigrams the rarest three make
 its prefix, and two of them that don't overlap are its pivots. One edit spoils at most one
 pivot, so two near words share a pivot of the one whose prefix ends earlier in the order of
-rarity, and it lies in the other's prefix. Everything on one side of that bigram is equal in
-both words: this gives its place, and makes the index selective.
+rarity, and it lies in the other's prefix. All text on one side of that bigram is equal in
+both words, and so is one half of the rest: this limits the bigram's position and keeps the
+entries of the index short.
 """
 
 from __future__ import annotations
@@ -58,13 +59,30 @@ def pivots(costs: list[int], places: list[int]) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def index_keys(word: str, rank: dict[str, int]) -> list[tuple[bool, str]]:
-    """Entries (is_pivot, key) of a word: for each bigram, the word up to its end and from its start."""
-    costs = [rank[word[i:i + 2]] for i in range(len(word) - 1)]
+def side_keys(word: str, end: int, length: int) -> list[str]:
+    """What ``word`` shares with a near word of ``length`` whose edit comes after the first ``end`` letters.
+
+    If these are less than half of the word, either the first or the last half of the rest is
+    shared, too.
+    """
+    if 2 * end >= length:
+        return [f"{end} {word[:end]}"]
+    half = (length - end) // 2
+    return [f"{end} {word[:end + half]}", f"{end} {word[:end]} {word[end + half - length:]}"]
+
+
+def index_keys(word: str, rank: dict[str, int]) -> set[tuple[bool, str]]:
+    """Entries (is_pivot, key) of a word; pivots ask for a word of any length, prefixes answer."""
+    n = len(word)
+    costs = [rank[word[i:i + 2]] for i in range(n - 1)]
     limit = sorted(costs)[2]
     prefix = [i for i, cost in enumerate(costs) if cost <= limit]
-    chosen = [(False, i) for i in prefix] + [(True, i) for i in pivots(costs, prefix)]
-    return [(pivot, key) for pivot, i in chosen for key in ("<" + word[:i + 2], ">" + word[i:])]
+    entries = set()
+    for text, ends, sign in ((word, lambda i: i + 2, "<"), (word[::-1], lambda i: n - i, ">")):
+        entries |= {(True, sign + key) for i in pivots(costs, prefix) for key in side_keys(text, ends(i), n)}
+        entries |= {(False, sign + key) for i in prefix for other in (n - 1, n, n + 1)
+                    for key in side_keys(text, ends(i), other)}
+    return entries
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -79,7 +97,8 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pd.DataFrame([(word, *entry) for word in batch["word"] for entry in index_keys(word, rank)],
                                columns=["word", "is_pivot", "key"])
 
-    index = words.select("word").mapInPandas(entries, "word string, is_pivot boolean, key string")
+    index = words.select("word").mapInPandas(entries, "word string, is_pivot boolean, key string").select(
+        "word", "is_pivot", F.xxhash64("key").alias("key"))  # keys that collide meet, but don't pass the test
     left = index.where("is_pivot").select("key", F.col("word").alias("a"))
     right = index.where("NOT is_pivot").select("key", F.col("word").alias("b"))
     close = left.join(right, "key").where(
@@ -112,7 +131,7 @@ def variant_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
         raise ValueError("ratio must be 2 or more")
     ensure_checkpoint_dir(words.sparkSession)
     words = words.select("word", "n").checkpoint()
-    near = near_words(words)
+    near = near_words(words).checkpoint()
     both = near.select(F.col("a").alias("word"), F.col("b").alias("near")).unionByName(
         near.select(F.col("b").alias("word"), F.col("a").alias("near")))
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
