@@ -7,6 +7,7 @@ dropped, so each request ends with exactly one outcome.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,75 +65,117 @@ def flatten_requests(requests: DataFrame) -> DataFrame:
 
 KNOWN_SOURCES = ("CARD", "UPI", "BANK_TRANSFER", "WALLET")
 
-# Registered normalizers, by (source, schema_version). BANK_TRANSFER and WALLET have none.
-NORMALIZERS = {("CARD", 1): "CARD_V1", ("UPI", 1): "UPI_V1"}
 
+def _raw(raw: Column, key: str) -> Column:
+    return or_empty(map_text(raw, key))
 
-def route_column(source: Column, version: Column) -> Column:
-    route = None
-    for (src, ver), name in NORMALIZERS.items():
-        cond = (source == src) & (version == ver)
-        route = F.when(cond, F.lit(name)) if route is None else route.when(cond, F.lit(name))
-    return route
 
+def common_fields(raw: Column) -> dict[str, Column]:
+    """The canonical text fields of a raw field map whose keys have the common names; missing ones read as ''."""
+    return {name: _raw(raw, name) for name in ("idempotency_key", "external_txn_id", "account_id", "currency", "state")}
 
-def route_reason(source: Column, version: Column) -> Column:
-    return (F.when(~F.coalesce(source.isin(list(KNOWN_SOURCES)), F.lit(False)), F.lit("unsupported_source"))
-            .when(route_column(source, version).isNull(), F.lit("no_normalizer")))
 
+@dataclass(frozen=True)
+class Normalizer:
+    """How a rail's submissions of one schema version become canonical transactions.
 
-def route_by_schema(df: DataFrame) -> DataFrame:
-    """Add ``route`` and ``reject_reason``; exactly one of them is null."""
-    reason = route_reason(F.col("source"), F.col("schema_version"))
-    return df.select("*", F.when(reason.isNull(), route_column(F.col("source"), F.col("schema_version")))
-                     .alias("route"), reason.alias("reject_reason"))
+    ``fields`` builds text columns from the raw field map. It starts from ``common_fields`` and
+    replaces those that the rail names differently. The amount is the map's 'amount' on all rails.
+    """
 
+    source: str
+    schema_version: int
+    fields: Callable[[Column], dict[str, Column]] = common_fields
 
-# ---------------------------------------------------------------- normalize
+    @property
+    def route(self) -> str:
+        return f"{self.source}_V{self.schema_version}"
+
+    def matches(self, source: Column, version: Column) -> Column:
+        return (source == self.source) & (version == self.schema_version)
+
+
+CARD = Normalizer("CARD", 1)
+UPI = Normalizer("UPI", 1, lambda raw: common_fields(raw) | {"external_txn_id": _raw(raw, "upi_trx_id")})
+NORMALIZERS = (CARD, UPI)
+
+
+def registered(*added: Normalizer, known: Sequence[Normalizer] = NORMALIZERS) -> tuple[Normalizer, ...]:
+    """``known`` normalizers and the ``added`` ones; each (source, schema_version) may have one."""
+    pairs = [(n.source, n.schema_version) for n in known]
+    for n in added:
+        if n.source not in KNOWN_SOURCES:
+            raise ValueError(f"unknown source {n.source}")
+        if (n.source, n.schema_version) in pairs:
+            raise ValueError(f"{n.route} has a normalizer already")
+        pairs.append((n.source, n.schema_version))
+    return (*known, *added)
 
-def _raw(key: str) -> Column:
-    return or_empty(map_text(F.col("raw"), key))
 
+def _choose(normalizers: Sequence[Normalizer], value: Callable[[Normalizer], Column], otherwise: Column) -> Column:
+    """``value`` of the normalizer that a row's source and version select."""
+    chosen = otherwise
+    for n in reversed(normalizers):
+        chosen = F.when(n.matches(F.col("source"), F.col("schema_version")), value(n)).otherwise(chosen)
+    return chosen
+
+
+def route_column(normalizers: Sequence[Normalizer] = NORMALIZERS) -> Column:
+    return _choose(normalizers, lambda n: F.lit(n.route), F.lit(None).cast("string"))
+
+
+def route_reason(normalizers: Sequence[Normalizer] = NORMALIZERS) -> Column:
+    return (F.when(~F.coalesce(F.col("source").isin(list(KNOWN_SOURCES)), F.lit(False)), F.lit("unsupported_source"))
+            .when(route_column(normalizers).isNull(), F.lit("no_normalizer")))
+
+
+def route_by_schema(df: DataFrame, normalizers: Sequence[Normalizer] = NORMALIZERS) -> DataFrame:
+    """Add ``route`` and ``reject_reason``; exactly one of them is null."""
+    reason = route_reason(normalizers)
+    return df.select("*", F.when(reason.isNull(), route_column(normalizers)).alias("route"), reason.alias("reject_reason"))
 
-def _external_for(route: str) -> Column:
-    return _raw("upi_trx_id") if route == "UPI_V1" else _raw("external_txn_id")
 
+# ---------------------------------------------------------------- normalize
 
-def normalize_raw(raw_rows: DataFrame, route: str) -> DataFrame:
-    """Map raw field maps of one route to canonical transactions.
+def normalize_raw(raw_rows: DataFrame, normalizer: Normalizer) -> DataFrame:
+    """Map the raw field maps of one normalizer's rows to canonical transactions.
 
-    Missing keys read as ''. The amount text is parsed exactly; a row whose amount
-    does not parse keeps a null amount and the reason 'invalid_amount'.
+    A row whose amount does not parse keeps a null amount and the reason 'invalid_amount'.
     """
-    source = {"CARD_V1": "CARD", "UPI_V1": "UPI"}[route]
+    fields = normalizer.fields(F.col("raw"))
     amount = parse_amount(map_text(F.col("raw"), "amount"))
-    return raw_rows.where((F.col("source") == source) & (F.col("schema_version") == 1)).select(
-        "request_id", _raw("idempotency_key").alias("idempotency_key"), F.lit(source).alias("source"),
-        _external_for(route).alias("external_txn_id"), _raw("account_id").alias("account_id"),
-        amount.alias("amount_minor"), _raw("currency").alias("currency"), _raw("state").alias("state"),
-        F.lit(1).alias("schema_version"), F.col("raw").alias("metadata"),
+    return raw_rows.where(normalizer.matches(F.col("source"), F.col("schema_version"))).select(
+        "request_id", fields["idempotency_key"].alias("idempotency_key"), "source",
+        fields["external_txn_id"].alias("external_txn_id"), fields["account_id"].alias("account_id"),
+        amount.alias("amount_minor"), fields["currency"].alias("currency"), fields["state"].alias("state"),
+        "schema_version", F.col("raw").alias("metadata"),
         F.when(amount.isNull(), F.lit("invalid_amount")).alias("reject_reason"))
 
 
 def normalize_card(raw_rows: DataFrame) -> DataFrame:
-    return normalize_raw(raw_rows, "CARD_V1")
+    return normalize_raw(raw_rows, CARD)
 
 
 def normalize_upi(raw_rows: DataFrame) -> DataFrame:
-    return normalize_raw(raw_rows, "UPI_V1")
+    return normalize_raw(raw_rows, UPI)
 
 
-def normalize_routed(raw_rows: DataFrame) -> DataFrame:
-    """Normalize every routable raw row in one pass (one scan for all rails)."""
-    route = route_column(F.col("source"), F.col("schema_version"))
-    amount = parse_amount(map_text(F.col("raw"), "amount"))
+def routed_fields(normalizers: Sequence[Normalizer]) -> list[Column]:
+    """The canonical text fields of rows of all rails, so that one scan serves them all.
+
+    Rows without a normalizer are read by the common names.
+    """
+    built = {n: n.fields(F.col("raw")) for n in normalizers}
+    return [_choose(normalizers, lambda n: built[n][name], column).alias(name)
+            for name, column in common_fields(F.col("raw")).items()]
+
+
+def normalize_routed(raw_rows: DataFrame, normalizers: Sequence[Normalizer] = NORMALIZERS) -> DataFrame:
+    """Normalize every raw row in one pass."""
     return raw_rows.select(
-        "request_id", "received_at", route.alias("route"),
-        _raw("idempotency_key").alias("idempotency_key"), F.col("source"),
-        F.when(route == "UPI_V1", _raw("upi_trx_id")).otherwise(_raw("external_txn_id")).alias("external_txn_id"),
-        _raw("account_id").alias("account_id"), _raw("currency").alias("currency"),
-        _raw("state").alias("state"), F.col("schema_version"), amount.alias("amount_minor"),
-        F.col("raw").alias("metadata"), map_text(F.col("raw"), "amount").alias("amount_text"))
+        "request_id", "received_at", route_column(normalizers).alias("route"), "source", "schema_version",
+        *routed_fields(normalizers), parse_amount(map_text(F.col("raw"), "amount")).alias("amount_minor"),
+        F.col("raw").alias("metadata"))
 
 
 def normalize_amounts(raw_rows: DataFrame) -> DataFrame:
@@ -153,6 +196,12 @@ def derive_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumn("effective_key", key)
 
 
+def canonical_key() -> Column:
+    """The effective key of a row in canonical form."""
+    return effective_key(*[F.col(c) for c in ("idempotency_key", "source", "external_txn_id", "account_id",
+                                              "amount_minor", "currency")])
+
+
 def claim_keys(keyed: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Decide the TTL claim of every keyed request.
 
@@ -252,40 +301,24 @@ def validate_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- whole intake
 
-def normalized_requests(requests: DataFrame) -> DataFrame:
-    """Requests in canonical form, as flatten + route + normalize would give them.
+def normalized_requests(requests: DataFrame, normalizers: Sequence[Normalizer] = NORMALIZERS) -> DataFrame:
+    """Requests in canonical form: flattened, routed and normalized, with the raw map as metadata.
 
-    Core fields win over metadata in the raw map, and the rail-specific fields
-    (card_number, upi_id, upi_trx_id) are not core fields, so they are read from
-    the metadata directly. The amount round-trips through its text form unchanged.
-    ``raw`` (the stored metadata) is only computed where a caller selects it.
+    The amount is the request's own; its text form in the map would parse to the same.
     """
-    route = route_column(F.col("source"), F.col("schema_version"))
-    meta = F.col("metadata")
-    return requests.select(
-        "request_id", "received_at", route.alias("route"),
-        route_reason(F.col("source"), F.col("schema_version")).alias("route_reason"),
-        F.col("idempotency_key"), F.col("source"),
-        or_empty(F.when(route == "UPI_V1", map_text(meta, "upi_trx_id")).otherwise(F.col("external_txn_id")))
-        .alias("n_external_txn_id"),
-        F.col("external_txn_id"), F.col("account_id"),
-        or_empty(F.col("account_id")).alias("n_account_id"), F.col("currency"),
-        or_empty(F.col("currency")).alias("n_currency"), F.col("amount_minor"),
-        F.col("schema_version"), F.col("metadata"),
-        raw_field_map(payment_id_for_request(F.col("request_id"))).alias("raw"))
-
-
-def _intake_reason(has_accounts: bool) -> Column:
+    flat = requests.select("request_id", "received_at", "source", "schema_version", "amount_minor",
+                           raw_field_map(payment_id_for_request(F.col("request_id"))).alias("raw"))
+    return flat.select("request_id", "received_at", "source", "schema_version", "amount_minor",
+                       route_reason(normalizers).alias("route_reason"), *routed_fields(normalizers),
+                       F.col("raw").alias("metadata"))
+
+
+def _intake_reason(has_accounts: bool, rules: Sequence[Rule]) -> Column:
     checks = [
         F.col("route_reason"),
         F.when(F.col("amount_minor").isNull(), F.lit("invalid_amount")),
-        F.when(F.length(F.col("n_currency")) > 3, F.lit("invalid_currency")),
-        first_failure([
-            ("blank_currency", lambda: is_blank(F.col("n_currency"))),
-            ("non_positive_amount", lambda: F.col("amount_minor") <= 0),
-            ("missing_card_number", lambda: (F.col("source") == "CARD") & is_blank(map_text(F.col("metadata"), "card_number"))),
-            ("missing_upi_id", lambda: (F.col("source") == "UPI") & is_blank(map_text(F.col("metadata"), "upi_id"))),
-        ]),
+        F.when(F.length("currency") > 3, F.lit("invalid_currency")),
+        first_failure(rules),
     ]
     if has_accounts:
         checks.append(account_reason(F.col("account_id"), F.col("account_status"),
@@ -294,7 +327,8 @@ def _intake_reason(has_accounts: bool) -> Column:
 
 
 def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFrame | None = None,
-                    ttl_seconds: int = DEFAULT_TTL_SECONDS, prior_claims: DataFrame | None = None) -> DataFrame:
+                    ttl_seconds: int = DEFAULT_TTL_SECONDS, prior_claims: DataFrame | None = None,
+                    normalizers: Sequence[Normalizer] = NORMALIZERS, rules: Sequence[Rule] = FIELD_RULES) -> DataFrame:
     """One outcome per request: accepted, deduplicated or rejected (with a reason).
 
     Validation happens before claiming, so rejected rows claim nothing. Valid rows
@@ -310,11 +344,10 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
     ``prior_claims`` (effective_key, received_at, request_id) are live winners from
     earlier input (such as earlier micro-batches); claims continue from them.
     """
-    n = normalized_requests(requests)
+    n = normalized_requests(requests, normalizers)
     if accounts is not None:
         n = with_account_status(n, accounts)
-    n = n.withColumn("reason", _intake_reason(accounts is not None))
-    n = derive_keys(n)
+    n = n.withColumn("reason", _intake_reason(accounts is not None, rules)).withColumn("effective_key", canonical_key())
 
     valid = n.where(F.col("reason").isNull())
     claimed = continue_claims(valid.select("request_id", "effective_key", "received_at"), prior_claims, ttl_seconds)
@@ -339,9 +372,8 @@ def intake_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFram
         F.coalesce(F.col("outcome"), F.lit("rejected")).alias("outcome"),
         F.coalesce(F.col("reason"), F.col("v_reason")).alias("reason"),
         F.col("v_payment_id").alias("payment_id"),
-        "effective_key", "source", F.col("n_external_txn_id").alias("external_txn_id"),
-        F.col("n_account_id").alias("account_id"), "amount_minor", F.col("n_currency").alias("currency"),
-        "schema_version", F.col("raw").alias("metadata"), "received_at",
+        "effective_key", "source", "external_txn_id", "account_id", "amount_minor", "currency",
+        "schema_version", "metadata", "received_at",
         F.coalesce(F.col("claimed"), F.lit(False)).alias("claimed"))
 
 
@@ -354,19 +386,32 @@ def booked_transactions(outcomes: DataFrame) -> DataFrame:
         F.col("received_at").alias("updated_at"), "request_id")
 
 
+def backfill_outcomes(requests: DataFrame, payments: DataFrame, accounts: DataFrame | None,
+                      added: Sequence[Normalizer], normalizers: Sequence[Normalizer] = NORMALIZERS) -> DataFrame:
+    """Outcomes, as ``intake_outcomes``, of the requests that only the ``added`` normalizers can read.
+
+    Their keys are claimed among themselves. Keys that ``payments`` holds, or that the intake
+    with the known ``normalizers`` books, are booked already. All other requests are left out.
+    """
+    registered(*added, known=normalizers)
+    booked = booked_transactions(intake_outcomes(requests, payments, accounts, normalizers=normalizers))
+    keys = ["idempotency_key", "payment_id"]
+    waiting = requests.where(F.coalesce(route_column(added).isNotNull(), F.lit(False)))
+    return intake_outcomes(waiting, payments.select(*keys).unionByName(booked.select(*keys)).checkpoint(), accounts,
+                           normalizers=added)
+
+
 # ---------------------------------------------------------------- raw feed
 
-def raw_candidates(raw_rows: DataFrame) -> DataFrame:
+def raw_candidates(raw_rows: DataFrame, normalizers: Sequence[Normalizer] = NORMALIZERS) -> DataFrame:
     """Routed and normalized raw rows with their effective key and first failing check."""
-    n = normalize_routed(raw_rows)
+    n = normalize_routed(raw_rows, normalizers)
     reason = F.coalesce(
-        route_reason(F.col("source"), F.col("schema_version")),
+        route_reason(normalizers),
         F.when(F.col("amount_minor").isNull(), F.lit("invalid_amount")),
         first_failure(FIELD_RULES))
-    key = effective_key(F.col("idempotency_key"), F.col("source"), F.col("external_txn_id"),
-                        F.col("account_id"), F.col("amount_minor"), F.col("currency"))
     return n.select("*", reason.alias("reason"),
-                    F.when(F.col("route").isNotNull(), key).alias("effective_key"))
+                    F.when(F.col("route").isNotNull(), canonical_key()).alias("effective_key"))
 
 
 def first_unbooked_per_key(cands: DataFrame, payments: DataFrame) -> DataFrame:

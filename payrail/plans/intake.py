@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from payrail import schemas
 from payrail.functions.masking import mask_card_in_map
 from payrail.operators import events, intake
 from payrail.sources import store
 from payrail.sources.tables import read_requests as _read_requests
 from payrail.sources.tables import read_table, table_path
 
+# Rails that came after the first two; they name their fields like cards do.
+NEW_RAILS = (intake.Normalizer("BANK_TRANSFER", 1), intake.Normalizer("WALLET", 1))
+
 
 def _t(spark, base_dir, name):
     return read_table(spark, base_dir, name)
@@ -101,30 +108,63 @@ def _outcomes(spark, base_dir, with_accounts=True):
     return intake.intake_outcomes(_t(spark, base_dir, "payment_requests"), _t(spark, base_dir, "payments"), accounts)
 
 
+def backfill_new_rails(spark: SparkSession, base_dir: str,
+                       added: Sequence[intake.Normalizer] = NEW_RAILS) -> DataFrame:
+    """Outcomes of the requests that the intake rejected until the ``added`` normalizers were registered."""
+    if not added:
+        return spark.createDataFrame([], "request_id bigint, source string, outcome string, reason string, payment_id string")
+    out = intake.backfill_outcomes(_t(spark, base_dir, "payment_requests"), _t(spark, base_dir, "payments"),
+                                   _t(spark, base_dir, "accounts"), added)
+    return out.select("request_id", "source", "outcome", "reason", "payment_id")
+
+
 def submit_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole intake: exactly one outcome per request."""
     return _outcomes(spark, base_dir).select("request_id", "outcome", "reason", "payment_id")
 
 
-def submit_payments_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
+def submit_payments_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str,
+                           normalizers: Sequence[intake.Normalizer] = intake.NORMALIZERS) -> bool:
     """Book accepted requests with their outbox rows and quarantine rejects, in one commit.
 
     The transactions already committed in ``store_dir`` count as booked, and requests
     that an earlier commit booked or rejected are left out, so a rerun adds no rows.
     """
-    from payrail import schemas
+    out = intake.intake_outcomes(_t(spark, base_dir, "payment_requests"), _booked(spark, base_dir, store_dir),
+                                 _t(spark, base_dir, "accounts"), normalizers=normalizers)
+    return _commit_outcomes(out, store_dir, commit_id, decided=F.lit(True))
+
+
+def backfill_new_rails_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str,
+                              added: Sequence[intake.Normalizer] = NEW_RAILS) -> bool:
+    """Book the requests that had no normalizer before the ``added`` ones, in one commit.
+
+    Their earlier rejections for lack of a normalizer stay in the quarantine and don't count
+    as decisions; those of an earlier backfill do, so a rerun adds no rows.
+    """
+    if not added:
+        return False
+    out = intake.backfill_outcomes(_t(spark, base_dir, "payment_requests"), _booked(spark, base_dir, store_dir),
+                                   _t(spark, base_dir, "accounts"), added)
+    return _commit_outcomes(out, store_dir, commit_id, decided=~F.col("reason").eqNullSafe("no_normalizer"))
+
+
+def _booked(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
+    """The payments table and the transactions that earlier runs committed."""
     payments = _t(spark, base_dir, "payments")
     prior = store.read_records(spark, store_dir, "transaction", schemas.PAYMENTS)
-    if prior is not None:
-        payments = payments.unionByName(prior)
-    accounts = _t(spark, base_dir, "accounts")
-    out = intake.intake_outcomes(_t(spark, base_dir, "payment_requests"), payments, accounts).checkpoint()
-    txns = intake.booked_transactions(out)
-    records = booking_records(txns, out)
-    decided = [store.read_records(spark, store_dir, kind, schemas.PAYMENTS) for kind in ("transaction", "quarantine")]
-    for known in decided:
+    return payments if prior is None else payments.unionByName(prior)
+
+
+def _commit_outcomes(outcomes: DataFrame, store_dir: str, commit_id: str, decided: Column) -> bool:
+    """Write the bookings and rejections of requests without a stored record that is ``decided``."""
+    out = outcomes.checkpoint()
+    records = booking_records(intake.booked_transactions(out), out)
+    fields = StructType([*schemas.PAYMENTS.fields, StructField("reason", StringType())])
+    for kind in ("transaction", "quarantine"):
+        known = store.read_records(out.sparkSession, store_dir, kind, fields)
         if known is not None:
-            records = records.join(known.select("request_id").distinct(), "request_id", "left_anti")
+            records = records.join(known.where(decided).select("request_id").distinct(), "request_id", "left_anti")
     return store.write_commit(records, store_dir, commit_id)
 
 
