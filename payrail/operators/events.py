@@ -134,6 +134,61 @@ def replay_records(letters: DataFrame) -> DataFrame:
         F.col("original_payload").alias("value"), "consumer_group")
 
 
+def _good_for(group: Column, screened: str) -> Column:
+    """Whether a screened payload is one that a consumer can process."""
+    refused = (group == schemas.LEDGER_CONSUMER) & (F.col(f"{screened}.amount_minor") <= 0)
+    return F.col(f"{screened}.error").isNull() & ~F.coalesce(refused, F.lit(False))
+
+
+def named_payment_id(payload: Column) -> Column:
+    """The value of the first "payment_id":"..." in a text, even if the text isn't JSON; null if none or empty.
+
+    The name may be in any case, with either kind of quotes and white space around the colon.
+    """
+    value = F.regexp_extract(payload, r"""(?is)(["'])payment_id\1\s*:\s*(["'].*)""", 2)
+    return F.nullif(F.regexp_extract(value, r"""(?s)^(["'])(.*?)\1""", 2), F.lit(""))
+
+
+def fix_letters(letters: DataFrame, payments: DataFrame) -> DataFrame:
+    """What to do with each distinct payload that a consumer gave up on.
+
+    'replay': the payload is good. 'rebuilt': it is broken but names a booked payment, whose
+    event replaces it. 'unfixable': neither. Adds ``value``, the payload to send.
+    """
+    groups = letters.groupBy("consumer_group", "original_payload").agg(F.count(F.lit(1)).alias("letters"))
+    screened = screen_payload(groups, "original_payload").select(
+        *groups.columns, _good_for(F.col("consumer_group"), "_s").alias("_good"), F.col("_s.payment_id").alias("_own"))
+    named = screened.select("*", F.when(F.col("_good"), F.col("_own")).otherwise(
+        named_payment_id(F.col("original_payload"))).alias("payment_id")).checkpoint()
+    wanted = named.where("NOT _good AND payment_id IS NOT NULL").select("payment_id").distinct()
+    booked = received_events(payments.join(wanted, "payment_id", "left_semi")).select("payment_id", "payload")
+    events = screen_payload(booked, "payload").withColumnRenamed("_s", "_e")
+    rebuilt = ~F.col("_good") & F.coalesce(F.col("payload").isNotNull() & _good_for(F.col("consumer_group"), "_e"), F.lit(False))
+    return named.join(events, "payment_id", "left").select(
+        "consumer_group", "original_payload", "letters", "payment_id",
+        F.when(F.col("_good"), F.lit("replay")).when(rebuilt, F.lit("rebuilt")).otherwise(F.lit("unfixable")).alias("action"),
+        F.when(F.col("_good"), F.col("original_payload")).when(rebuilt, F.col("payload")).alias("value"))
+
+
+def fixed_records(letters: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The payloads to send again, to the topic and with the key of their letters, for one consumer."""
+    sources = letters.select("consumer_group", F.col("original_payload").alias("_payload"),
+                             F.col("original_topic").alias("topic"), F.col("original_key").alias("key")).distinct()
+    f = fixes.where("action <> 'unfixable'").select(F.col("consumer_group").alias("_group"), "original_payload", "value")
+    return sources.join(f, (F.col("consumer_group") == F.col("_group")) & (F.col("_payload") == F.col("original_payload"))).select(
+        uuid_from("replay", F.col("consumer_group"), F.col("topic"), F.col("key"), F.col("value")).alias("record_id"),
+        "topic", "key", "value", "consumer_group").distinct()
+
+
+def letter_records(letters: DataFrame) -> DataFrame:
+    """Dead letters as records of the dead-letter topic, with the key of the record that failed."""
+    envelope = F.to_json(F.struct("original_topic", "original_key", "original_payload", "error", "attempts",
+                                  rfc3339(F.col("failed_at")).alias("failed_at"), "consumer_group"))
+    return letters.select(F.concat_ws(":", F.col("seq").cast("string"), "consumer_group").alias("record_id"),
+                          F.lit(schemas.TOPIC_DLQ).alias("topic"), F.col("original_key").alias("key"),
+                          envelope.alias("value"), F.struct("seq", "consumer_group").alias("position"))
+
+
 def topic_records(records: DataFrame, topic: str = schemas.TOPIC_RECEIVED) -> DataFrame:
     """All records of one topic as they were logged (redeliveries and nulls kept)."""
     return records.where(F.col("topic") == topic).select("seq", "key", "value", "published_at")

@@ -1,11 +1,11 @@
-"""Operational metrics across the pipeline, one row per UTC day."""
+"""Reports across the pipeline: operational metrics per UTC day, and each payment's way through it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.operators import events, intake, lifecycle
+from payrail.operators import events, intake, lifecycle, trace
 from payrail.sources.tables import read_table
 
 
@@ -40,3 +40,9 @@ def operational_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     per_state = cur.groupBy(F.to_date("created_at").alias("day")).agg(
         *[F.count_if(F.col("state") == s).alias(f"payments_{s.lower()}") for s in states])
     return (intake_m.join(lat, "day", "full").join(relay, "day", "full").join(per_state, "day", "full"))
+
+
+def payment_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every booked payment with the stages that should have happened but didn't."""
+    return trace.payment_trace(*[_t(spark, base_dir, name) for name in (
+        "payments", "topic_records", "ledger_entries", "fraud_scores", "settlement_batches")])
