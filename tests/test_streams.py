@@ -1,6 +1,7 @@
 """Streams give the batch results however the input is cut into arrivals."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from payrail.operators import settlement as st
 from payrail.plans import intake, ledger, settlement
 from payrail.sources import store
 from payrail.sources.tables import read_requests, read_table, read_table_stream
-from payrail.streaming import jobs
+from payrail.streaming import jobs, state
 
 
 def rows(df):
@@ -36,9 +37,28 @@ def test_claims_follow_the_batch_rule_and_miss_no_request(spark, sf_dir, tmp_pat
     stream = read_table_stream(spark, str(tmp_path), "payment_requests", max_files_per_trigger=1)
     run = f"{tmp_path}/run"
     for _ in range(2):  # the second run is a restart that finds nothing new
-        sink = jobs._drain(stream, jobs.claim_batch(f"{run}/sink"), run)
-    got = jobs._stored(spark, sink, "claim", jobs.CLAIMED_SCHEMA).drop("received_at")
-    assert rows(got) == rows(intake.claim_keys(spark, sf_dir))
+        sink = jobs._append(jobs.claim_stream(stream), run, "claims")
+    assert rows(spark.read.schema(jobs.CLAIMED_SCHEMA).parquet(sink)) == rows(intake.claim_keys(spark, sf_dir))
+
+
+def test_claims_survive_a_restart_and_expire(spark, tmp_path, monkeypatch):
+    """Requests made up for the test: each call is one arrival, read by a new run."""
+    def claims(*requests):
+        rows = [(i, start + dt.timedelta(seconds=s), key, "CARD", None, "a", 1, "INR", 1, None) for i, key, s in requests]
+        spark.createDataFrame(rows, schemas.PAYMENT_REQUESTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/payment_requests.parquet")
+        stream = read_table_stream(spark, str(tmp_path), "payment_requests")
+        sink = jobs._append(jobs.claim_stream(stream), f"{tmp_path}/run", "claims")
+        found = {r["request_id"]: r["winner_request_id"] for r in spark.read.schema(jobs.CLAIMED_SCHEMA).parquet(sink).collect()}
+        return [found[i] for i, _, _ in requests]
+
+    start = dt.datetime(2024, 1, 1)
+    monkeypatch.setattr(jobs, "claim_stream", lambda requests, run=jobs.claim_stream: run(requests, 4))
+    assert claims((1, "k", 100), (2, "k", 103), (3, "k", 104)) == [1, 1, 3]
+    assert claims((4, "k", 90), (5, "k", 107), (6, "other", 0)) == [3, 3, 6]  # 4 is late
+    monkeypatch.setattr(state, "LATENESS", "0 seconds")
+    time.sleep(5)
+    claims((7, "x", 0))  # k's time has passed, which this run notices
+    assert claims((9, "k", 105)) == [9]
 
 
 def test_claims_go_on_from_earlier_winners(spark, tmp_path):
@@ -62,11 +82,29 @@ def test_velocity_goes_on_across_arrivals(spark, sf_dir, tmp_path):
         records.join(part, "seq", "left_semi").coalesce(1).write.mode("append").parquet(
             f"{tmp_path}/topic_records.parquet")
     stream = read_table_stream(spark, str(tmp_path), "topic_records", max_files_per_trigger=1)
-    sink = jobs._drain(stream, jobs.velocity_batch(f"{tmp_path}/run/sink"), f"{tmp_path}/run")
-    got = jobs._stored(spark, sink, "velocity", jobs.VELOCITY_SCHEMA).select("payment_id", "run_count")
+    sink = jobs._append(jobs.velocity_stream(stream), f"{tmp_path}/run", "velocity")
+    got = spark.read.schema(jobs.VELOCITY_SCHEMA).parquet(sink).select("payment_id", "run_count")
     assert rows(got) == rows(fraud.velocity_counts(first).select("payment_id", "run_count"))
 
 
+def test_fraud_consumer_scores_once_over_arrivals_and_restarts(spark, sf_dir, tmp_path):
+    stored = read_table(spark, sf_dir, "fraud_scores").where("false")
+    records = read_table(spark, sf_dir, "topic_records")
+    first = events.first_good_events(records)
+    middle = first.agg(F.percentile_approx(F.unix_micros("created_at"), 0.5)).first()[0]
+    later = first.where(F.unix_micros("created_at") > middle).select("seq")
+    run = f"{tmp_path}/run"
+    # The second arrival delivers the first half once more.
+    for part in (records.join(later, "seq", "left_anti"), records):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_records.parquet")
+        stream = read_table_stream(spark, str(tmp_path), "topic_records").where(F.col("topic") == schemas.TOPIC_RECEIVED)
+        got = jobs.consume_for_fraud(stream, stored, run)
+    want = fraud.score(first.select("payment_id", "account_id", "amount_minor", "metadata", "created_at"))
+    assert rows(got.select(want.columns)) == rows(want)
+    assert spark.read.parquet(f"{run}/letters").count() > 0
+    assert jobs.consume_for_fraud(stream, stored, run).count() == want.count()
+
+
 def test_ledger_consumer_posts_once_over_arrivals_and_restarts(spark, sf_dir, tmp_path):
     order = F.when(F.col("seq") <= 300, 0).otherwise(1)
     stream = arrivals(spark, sf_dir, str(tmp_path), "topic_records", order).where(
