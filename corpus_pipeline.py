@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrail.llm import contamination, mixing, sharding, simhash, toxicity
 from payrail.session import scratch_path
@@ -28,7 +29,8 @@ def distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def uncontaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return contamination.find_contamination(docs, benchmark).where("NOT contaminated").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # its own columns may have any name
+    return contamination.find_contamination(rows, benchmark).where("NOT contaminated").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

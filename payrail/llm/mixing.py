@@ -122,6 +122,10 @@ def _place_documents(docs: DataFrame, segments: int) -> DataFrame:
             .withColumn("start", F.col("offset") + F.col("within")).drop("segment", "offset", "within"))
 
 
+def _tie() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")), "source")
+
+
 def mix_sources(docs: DataFrame, shards: int = 64, block_words: int = BLOCK_WORDS, seed: int = 7,
                 rows_per_segment: int = 20_000) -> tuple[DataFrame, DataFrame]:
     """Mix (doc_id, source, text) rows; returns the pieces taken and the documents' sizes.
@@ -130,14 +134,14 @@ def mix_sources(docs: DataFrame, shards: int = 64, block_words: int = BLOCK_WORD
     targets are 150% of all words, and none is above twice its source. The first result
     has a row for each piece of a document in a taken block: ``doc_id, tie, shard, draw,
     pass_no, first_word, n_words``. The second has every row's ``doc_id, tie, size,
-    source_size, target``. ``tie`` is a hash of the text that tells apart rows that
-    share a doc_id; repeated rows are read as words of their own. Blocks, sources
+    source_size, target``. ``tie`` is a hash of text and source that tells apart
+    rows that share a doc_id; repeated rows are read as words of their own. Blocks, sources
     without words and empty tables give no pieces. Reruns agree.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     sized = docs.select("doc_id", "source", count_words().alias("size"),
-                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie")).checkpoint()
+                        _tie().alias("tie")).checkpoint()
     # One row for each source, like the weights themselves.
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -178,7 +182,8 @@ def mix_sources(docs: DataFrame, shards: int = 64, block_words: int = BLOCK_WORD
                          F.expr(f"if(draw = draws - 1, last_words, {block_words}L)").alias("limit"))
     low, high = F.greatest(F.col("start"), F.col("block") * block_words), F.least(
         F.col("start") + F.col("size"), F.col("block") * block_words + F.col("limit"))
-    pieces = (taken.join(held, ["source_no", "block"]).where(high > low)
+    # Both sides grow with the corpus, though adaptive execution sees few rows before they are exploded.
+    pieces = (taken.join(held.hint("merge"), ["source_no", "block"]).where(high > low)
               .select("doc_id", "tie", "shard", "draw", "pass_no", (low - F.col("start")).alias("first_word"),
                       (high - low).alias("n_words")))
     return pieces, known.select("doc_id", "tie", "size", "source_size", "target")
@@ -214,7 +219,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     spans = pieces.groupBy("doc_id", "tie", "pass_no").agg(
         F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("_spans")).select(
         F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), "_spans")
-    keyed = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    keyed = docs.withColumn("_hash", _tie())
     joined = keyed.join(spans, keyed["doc_id"].eqNullSafe(spans["_id"]) & (F.col("_hash") == F.col("_tie")))
 
     @F.pandas_udf("string")

@@ -172,12 +172,14 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 15_000) -> ToxicityMo
 
 
 def _with_ratio(df: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    # Plain values: a broadcast object of this module's class would need the package on executors.
+    shared = df.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")
     def ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = ToxicityModel(**shared.value)
         for texts in batches:
-            yield pd.Series([shared.value.ratio(t) for t in texts], dtype="float64")
+            yield pd.Series([known.ratio(t) for t in texts], dtype="float64")
 
     return df.withColumn("ratio", ratio("text"))
 
@@ -214,7 +216,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_ordinary(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below the threshold, with their columns unchanged."""
     model = fit_toxicity(_labelled(labelled_docs, labels))
-    return score_toxicity(docs, model).where(F.col("score") < THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # its own columns may have any name
+    return score_toxicity(rows, model).where(F.col("score") < THRESHOLD).select("row.*")
 
 
 ship_by_value(sys.modules[__name__])
