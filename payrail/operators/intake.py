@@ -437,7 +437,7 @@ def ingest_outcomes(raw_rows: DataFrame, payments: DataFrame) -> DataFrame:
         F.when(F.coalesce(F.col("stored"), F.lit(False)), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(~F.coalesce(F.col("stored"), F.lit(False)), F.lit("duplicate_key")).alias("reason"),
-        "effective_key", "source", "external_txn_id", "account_id", "amount_minor", "currency",
+        F.when(F.col("stored"), payment_id_for_request(F.col("request_id"))).alias("payment_id"), "effective_key", "source", "external_txn_id", "account_id", "amount_minor", "currency",
         "schema_version", "metadata", "received_at")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.operators import events, fraud
+from payrail.sources import store
 from payrail.sources.tables import read_table
 
 
@@ -69,6 +70,11 @@ def save_fraud_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.new_scores(fraud.score(_t(spark, base_dir, "payments")), _t(spark, base_dir, "fraud_scores"))
 
 
+def save_fraud_scores_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
+    """Append the scores of payments that neither the table nor an earlier commit has scored."""
+    return store.commit_new(store_dir, commit_id, {"score": ["payment_id"]}, score=save_fraud_scores(spark, base_dir))
+
+
 def dedupe_fraud_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return fraud.dedupe_scores(_t(spark, base_dir, "fraud_scores"))
 

@@ -248,6 +248,25 @@ def ingest_raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return o.select("request_id", "outcome", "reason", "effective_key")
 
 
+def ingest_raw_feed_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
+    """Book the accepted rows of the raw feed with their events, and quarantine the others, in one commit.
+
+    Rows that an earlier commit booked or rejected are left out, so a rerun adds nothing.
+    """
+    out = intake.ingest_outcomes(_t(spark, base_dir, "raw_payments"), _booked(spark, base_dir, store_dir))
+    return _commit_outcomes(out, store_dir, commit_id, decided=F.lit(True))
+
+
+def insert_transactions_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
+    """Append the normalized rows whose key is free; field rules don't apply."""
+    rows = intake.insert_decisions(_t(spark, base_dir, "raw_payments"), _booked(spark, base_dir, store_dir)).where("stored")
+    new = rows.select(intake.payment_id_for_request(F.col("request_id")).alias("payment_id"), "request_id",
+                      F.col("effective_key").alias("idempotency_key"), "source", "external_txn_id", "account_id",
+                      "amount_minor", "currency", "state", "schema_version", mask_card_in_map(F.col("metadata")).alias("metadata"),
+                      F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+    return store.commit_new(store_dir, commit_id, {"transaction": ["request_id"]}, transaction=new)
+
+
 def key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client keys reused for different (account, amount, currency) variants."""
     r = _t(spark, base_dir, "payment_requests").where(F.coalesce(F.col("idempotency_key"), F.lit("")) != "")

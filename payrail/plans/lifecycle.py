@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from payrail import schemas
 from payrail.functions.masking import card_last4, mask_card_in_map
 from payrail.functions.text import map_text
 from payrail.operators import lifecycle
+from payrail.sources import store
 from payrail.sources.tables import read_table
 
+# What the log of applied state changes holds.
+CHANGE = StructType([f for f in schemas.TRANSITION_COMMANDS if f.name != "command_at"]
+                    + [StructField("created_at", TimestampType())])
+
 
 def _t(spark, base_dir, name):
     return read_table(spark, base_dir, name)
@@ -118,3 +125,31 @@ def mask_card_numbers_rewrite(spark: SparkSession, base_dir: str, out_path: str)
     """Write the payments table with masked card numbers to a new location (replacing the unmasked copy)."""
     p = _t(spark, base_dir, "payments")
     p.withColumn("metadata", mask_card_in_map(F.col("metadata"))).write.mode("errorifexists").parquet(out_path)
+
+
+def apply_transitions_commit(spark: SparkSession, base_dir: str, store_dir: str, commit_id: str) -> bool:
+    """Apply the commands that no earlier run has decided; log outcomes and applied changes in one commit.
+
+    The log is what changes a payment's state: ``stored_states`` reads the table through it.
+    """
+    commands = _t(spark, base_dir, "transition_commands")
+    decided = store.read_records(spark, store_dir, "outcome", commands.select("seq").schema)
+    if decided is not None:
+        commands = commands.join(decided, "seq", "left_anti")
+    outcomes = lifecycle.apply_transitions(commands, stored_states(spark, base_dir, store_dir)).checkpoint()
+    changes = outcomes.where("outcome = 'applied'").select(
+        "seq", "payment_id", "from_state", "to_state", F.col("command_at").alias("created_at"))
+    return store.commit_new(store_dir, commit_id, {"outcome": ["seq"], "transition": ["seq"]},
+                            outcome=outcomes.select("seq", "payment_id", "outcome", "state_after"), transition=changes)
+
+
+def stored_states(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
+    """The payments table with the states and times that the committed log gives."""
+    payments = _t(spark, base_dir, "payments")
+    log = store.read_records(spark, store_dir, "transition", CHANGE)
+    if log is None:
+        return payments
+    last = log.groupBy("payment_id").agg(F.max(F.struct("seq", "to_state", "created_at")).alias("_last"))
+    return payments.join(last, "payment_id", "left").withColumns({
+        "state": F.coalesce("_last.to_state", "state"), "updated_at": F.coalesce("_last.created_at", "updated_at")}).select(
+        *payments.columns)

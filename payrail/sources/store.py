@@ -12,6 +12,7 @@ the committed folders filtered on ``record_type``.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,21 @@ def write_commit(records: DataFrame, store_dir: str, commit_id: str) -> bool:
     return True
 
 
+def commit_new(store_dir: str, commit_id: str, keys: dict[str, Sequence[str]], **parts: DataFrame) -> bool:
+    """Commit rows of several record types, without those whose ``keys`` an earlier commit holds.
+
+    So a run over the same input, or over input that has grown, adds only what is new.
+    """
+    records = None
+    for kind, rows in parts.items():
+        key = list(keys[kind])
+        known = read_records(rows.sparkSession, store_dir, kind, rows.select(*key).schema)
+        new = rows if known is None else rows.join(known, key, "left_anti")
+        tagged = new.withColumn("record_type", F.lit(kind))
+        records = tagged if records is None else records.unionByName(tagged, allowMissingColumns=True)
+    return write_commit(records, store_dir, commit_id)
+
+
 def committed_paths(spark: SparkSession, store_dir: str) -> list[str]:
     """Folders of the commits that finished (those holding ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm

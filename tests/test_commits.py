@@ -3,13 +3,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrail import schemas
 from payrail.plans import events as plan_events
-from payrail.plans import intake, settlement
+from payrail.plans import fraud, intake, ledger, lifecycle, settlement
 from payrail.sources import store
 from payrail.streaming import jobs
+from tests.oracle import duck
 
 
 def test_submit_commit_is_rerun_safe(spark, sf_dir):
@@ -101,3 +103,56 @@ def test_stream_intake_across_micro_batches(spark, sf_dir):
     assert got == want
     txns = store.read_records(spark, sink, "transaction", schemas.PAYMENTS)
     assert txns.count() == txns.select("payment_id").distinct().count() == sum(1 for r in want if r[1] == "accepted")
+
+
+def kinds(spark, store_dir):
+    return {r["record_type"]: r["count"] for r in spark.read.parquet(store_dir).groupBy("record_type").count().collect()}
+
+
+@pytest.mark.parametrize("commit,expected", [
+    (intake.ingest_raw_feed_commit, lambda spark, base: {
+        "transaction": intake.ingest_raw_feed(spark, base).where("outcome = 'accepted'").count(),
+        "outbox": intake.ingest_raw_feed(spark, base).where("outcome = 'accepted'").count(),
+        "quarantine": intake.ingest_raw_feed(spark, base).where("outcome = 'rejected'").count()}),
+    (intake.insert_transactions_commit, lambda spark, base: {
+        "transaction": intake.insert_transactions(spark, base).where("stored").count()}),
+    (fraud.save_fraud_scores_commit, lambda spark, base: {"score": fraud.save_fraud_scores(spark, base).count()}),
+    (ledger.ledger_legs_commit, lambda spark, base: {
+        "leg": ledger.ledger_legs(spark, base).count(),
+        "quarantine": spark.read.parquet(f"{base}/payments.parquet").where("NOT coalesce(amount_minor > 0, false)").count()}),
+    (lifecycle.apply_transitions_commit, lambda spark, base: {
+        "outcome": lifecycle.apply_transitions(spark, base).count(), "transition": lifecycle.transition_audit(spark, base).count()}),
+], ids=lambda v: getattr(v, "__name__", "") if "commit" in getattr(v, "__name__", "") else "")
+def test_commits_hold_each_result_once(spark, sf_dir, tmp_path, commit, expected):
+    for run in ("first", "second"):
+        assert commit(spark, sf_dir, str(tmp_path), run)
+        assert kinds(spark, str(tmp_path)) == expected(spark, sf_dir)
+
+
+def test_states_go_on_from_the_log(spark, sf_dir, tmp_path):
+    """Commands that arrive in two parts leave the payments as if they had come at once."""
+    base, log = f"{tmp_path}/tables", f"{tmp_path}/log"
+    commands = spark.read.parquet(f"{sf_dir}/transition_commands.parquet")
+    spark.read.parquet(f"{sf_dir}/payments.parquet").write.parquet(f"{base}/payments.parquet")
+    middle = commands.approxQuantile("seq", [0.5], 0.0)[0]
+    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+        commands.where(part).write.mode("append").parquet(f"{base}/transition_commands.parquet")
+        lifecycle.apply_transitions_commit(spark, base, log, str(hash(str(part))))
+    columns = ["payment_id", "state", "updated_at"]
+    got = lifecycle.stored_states(spark, base, log).select(*columns)
+    want = lifecycle.current_payment_state(spark, sf_dir).select(*columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_reconciled_batches_take_their_payments_along(spark, sf_dir, tmp_path):
+    for run in ("first", "second"):
+        settlement.reconcile_payouts_commit(spark, sf_dir, str(tmp_path), run)
+        counts = kinds(spark, str(tmp_path))
+        moved = settlement.reconcile_payouts(spark, sf_dir)
+        assert counts["status"] == moved.where("old_status <> new_status").count() > 0
+        members = duck(sf_dir, """SELECT DISTINCT p.payment_id FROM payments p JOIN settlement_batches b
+            ON p.account_id = b.account_id AND p.currency = b.currency AND p.created_at >= b.window_start AND p.created_at < b.window_end
+            WHERE p.state = 'SETTLED' AND (b.status = 'RECONCILED' OR EXISTS (SELECT 1 FROM payout_confirmations c
+                WHERE c.batch_id = b.batch_id AND upper(trim(c.status)) = 'CONFIRMED' AND c.amount_minor = b.total_minor AND c.currency = b.currency))""")
+        assert counts["transition"] == len(members) > 0
+        assert counts["quarantine"] == len(duck(sf_dir, "SELECT 1 FROM payout_confirmations WHERE batch_id NOT IN (SELECT batch_id FROM settlement_batches)"))
