@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Generator, Iterator
 from functools import reduce
 from itertools import count, repeat
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from payrail.functions.shipping import ship_by_value
-from payrail.session import ensure_checkpoint_dir
+from payrail.session import ensure_checkpoint_dir, scratch_path
 
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
@@ -184,6 +185,16 @@ def _step(turn: int, last: bool, max_length: int, total: float, distinct: int, b
     return go_on
 
 
+def _store(texts: DataFrame) -> DataFrame:
+    """The chunks as a table dealt by their number, so that they never travel to their answers."""
+    spark = texts.sparkSession
+    size = texts.agg(F.sum("size")).first()[0] or 0
+    name = f"text_chunks_{uuid4().hex}"
+    (texts.mapInPandas(_cut, _CHUNK).write.bucketBy(2 * (size // CHUNK_BYTES) + 8, "chunk")
+     .option("path", scratch_path(spark, name)).saveAsTable(name))
+    return spark.table(name)
+
+
 def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) -> DataFrame:
     """Learn from the rows where ``learn`` holds and score all (doc_id, text) rows.
 
@@ -194,7 +205,7 @@ def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) ->
     ensure_checkpoint_dir(docs.sparkSession)
     chunks = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
-    chunks = chunks.mapInPandas(_cut, _CHUNK).checkpoint()
+    chunks = _store(chunks)
     buckets = chunks.count() // 2 + 1
 
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
