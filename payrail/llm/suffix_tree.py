@@ -34,7 +34,7 @@ from payrail.session import ensure_checkpoint_dir, scratch_path
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
-MAX_LENGTH = 2
+MAX_LENGTH = 3  # words in a context: the depth of the tree
 DISCOUNT = 0.5
 CHUNK_BYTES = 12 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
@@ -104,12 +104,13 @@ def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarr
         return longer, at, place, (keys, np.bincount(place, learned[at], len(keys))[None])
 
     longer, at, place, table = sequences()
+    grows = np.ones(len(ids), bool)  # where the next shorter context is retained
     answer = (yield [table])[0][0]
     for length in range(1, max_length + 1):
         seen = np.zeros(len(ids))
         seen[at] = answer[place]
         # What each context tells. A sequence's share in this chunk adds its share of the sum.
-        inside = np.flatnonzero(n_context >= MIN_CONTEXT)
+        inside = np.flatnonzero((n_context >= MIN_CONTEXT) & grows)
         contexts, of = np.unique(context[inside], return_inverse=True)
         n, total, known = seen[inside], n_context[inside], seen[inside] >= MIN_NEXT
         own, shorter = np.where(known, learned[inside], 0.0), 10 ** logs[inside]
@@ -119,7 +120,7 @@ def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarr
         asked = [(contexts, tells)]
         if length < max_length:  # no context reaches back over the end of a text
             context = np.concatenate(([0], longer[:-1])).astype(np.uint64)
-            n_context = np.where(before == end, 0.0, np.concatenate(([0.0], seen[:-1])))
+            n_context = np.where((before == end) | ~grows, 0.0, np.concatenate(([0.0], seen[:-1])))
             longer, at, place, table = sequences()
             asked.append(table)
         sums, *more = yield asked
@@ -130,6 +131,8 @@ def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarr
         backoff = np.log((1 - (n_seen - DISCOUNT * different) / in_all) / np.maximum(1 - covered, 1e-9))
         retained = gain + (in_all - n_seen) * backoff > different * np.log(in_all) / 2  # worth its parameters
         logs[inside] = np.where(retained[of], np.where(known, np.log10(inner), logs[inside] + backoff[of] / np.log(10)), logs[inside])
+        grows = np.zeros(len(ids), bool)
+        grows[inside] = retained[of]
     return times[ids] > 0, base, logs
 
 
@@ -201,6 +204,8 @@ def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) ->
     Returns doc_id, learned, n_tokens, n_known (words that occur in what was learned),
     train_tokens, base_score (root counts plus one alone) and score, both log10
     probabilities of the whole text. Null texts are empty: only their end is scored.
+    Repeated rows are learned and scored one by one. Contexts grow by a word at a time, up to
+    ``max_length`` or until none is retained.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chunks = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
@@ -213,22 +218,27 @@ def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) ->
             for _, chunk in batch.iterrows():
                 yield _deal(chunk["chunk"], _go_on(chunk, None, 0, max_length, 0.0, 0), buckets)
 
+    def answered(length: int, last: bool) -> DataFrame:
+        so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
+                                          for t, a in enumerate(answers)])
+        return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(
+            _step(len(answers), last, length, total, distinct, buckets), _SCORES if last else _ASKED)
+
     answers: list[DataFrame] = []
     total, distinct, asked = 0.0, 0, chunks.mapInPandas(begin, _ASKED)
-    for turn in range(1, max_length + 3):
-        answers.append(asked.groupBy("part", "bucket").applyInPandas(_add_up, _ANSWER).checkpoint())
+    while len(answers) < max_length + 2:
+        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up, _ANSWER).checkpoint()
         asked = None
         gc.collect()
         docs.sparkSession.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once nothing refers to them
-        if turn == 1:
-            size = answers[0].agg(F.sum("total"), F.sum("distinct")).first()
+        if len(answers) >= 2 and answer.isEmpty():
+            break
+        answers.append(answer)
+        if len(answers) == 1:
+            size = answer.agg(F.sum("total"), F.sum("distinct")).first()
             total, distinct = size[0] or 0.0, size[1] or 0
-        last = turn == max_length + 2
-        so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
-                                          for t, a in enumerate(answers)])
-        asked = chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(
-            _step(turn, last, max_length, total, distinct, buckets), _SCORES if last else _ASKED)
-    return asked.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+        asked = answered(max_length, last=False)
+    return answered(len(answers) - 2, last=True).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
