@@ -34,7 +34,7 @@ from payrail.session import ensure_checkpoint_dir, scratch_path
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
-MAX_LENGTH = 3  # words in a context: the depth of the tree
+MAX_LENGTH = 2  # words in a context: the depth of the tree
 DISCOUNT = 0.5
 CHUNK_BYTES = 12 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
