@@ -36,7 +36,7 @@ MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
 MAX_LENGTH = 2  # words in a context: the depth of the tree
 DISCOUNT = 0.5
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 9 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
 
 Table = tuple[np.ndarray, np.ndarray]  # sorted distinct keys; rows of values, a column for each key
@@ -53,6 +53,11 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Counts (the first row) as they are, other sums to seven digits: their last bytes pack to nothing."""
+    return np.concatenate([values[:1], values[1:].astype(np.float32)])
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compressed, first bytes first: they are mostly alike."""
     planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
@@ -163,7 +168,7 @@ def _deal(chunk: int, asked: list[Table], buckets: int) -> pd.DataFrame:
     rows = []
     for part, (keys, values) in enumerate(asked):
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows += [(chunk, part, b, _pack(keys[i:j]), _pack(values[:, i:j])) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        rows += [(chunk, part, b, _pack(keys[i:j]), _pack(_rounded(values[:, i:j]))) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     return pd.DataFrame(rows, columns=["chunk", "part", "bucket", "keys", "sums"])
 
 
@@ -175,7 +180,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     sums = np.stack([np.bincount(at, v, len(found)) for v in values])
     own = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
     first = np.arange(len(rows)) == 0
-    return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(sums[:, i]) for i in own], total=first * sums[0].sum(),
+    return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(_rounded(sums[:, i])) for i in own], total=first * sums[0].sum(),
                                                     distinct=first * int((sums[0] > 0).sum()))
 
 
