@@ -36,6 +36,7 @@ MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
 MAX_LENGTH = 2  # words in a context: the depth of the tree
 DISCOUNT = 0.5
+SPARE_BITS = 14  # of a sequence's key beside those that count the corpus: one key in 16,000 is shared
 CHUNK_BYTES = 9 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
 
@@ -87,11 +88,12 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarray, max_length: int,
-                 scale: float) -> Generator[list[Table], list[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                 scale: float, exact: np.uint64) -> Generator[list[Table], list[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Whether each word is known, its log10 probability by root counts, and that in the tree.
 
     Yields tables and gets their values back, summed over all chunks. ``learned`` (1 or 0)
-    tells which words count. ``scale`` matters only after the first answer.
+    tells which words count. ``exact`` masks the bits that tell sequences apart: fewer
+    travel in fewer bytes. It and ``scale`` matter only after the first answer.
     """
     order = np.argsort(words)
     times = np.empty(len(words))
@@ -105,7 +107,7 @@ def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarr
         """Keys of context and word, and the table of those that can occur often enough."""
         longer = context * _STEP + last
         at = np.flatnonzero((n_context >= MIN_CONTEXT) & (seen >= MIN_NEXT))
-        keys, place = np.unique(longer[at], return_inverse=True)
+        keys, place = np.unique(longer[at] & exact, return_inverse=True)
         return longer, at, place, (keys, np.bincount(place, learned[at], len(keys))[None])
 
     longer, at, place, table = sequences()
@@ -116,7 +118,7 @@ def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarr
         seen[at] = answer[place]
         # What each context tells. A sequence's share in this chunk adds its share of the sum.
         inside = np.flatnonzero((n_context >= MIN_CONTEXT) & grows)
-        contexts, of = np.unique(context[inside], return_inverse=True)
+        contexts, of = np.unique(context[inside] & exact, return_inverse=True)
         n, total, known = seen[inside], n_context[inside], seen[inside] >= MIN_NEXT
         own, shorter = np.where(known, learned[inside], 0.0), 10 ** logs[inside]
         inner = np.where(known, (n - DISCOUNT) / total, 1.0)
@@ -147,7 +149,9 @@ def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turn: int, max_length
     words, ids, lengths = _unpack(chunk["words"], np.uint64), _unpack(chunk["ids"], np.int32), _unpack(chunk["lengths"], np.int64)
     ends = np.cumsum(lengths)
     learned = np.repeat(np.array(chunk["learned"], float), lengths)
-    steps = _score_words(words, ids, int(ids[-1]), learned, max_length, float(np.log10(total + distinct + 1)))
+    unused = max(64 - SPARE_BITS - int(total).bit_length(), 0)
+    steps = _score_words(words, ids, int(ids[-1]), learned, max_length, float(np.log10(total + distinct + 1)),
+                         np.uint64((1 << 64) - (1 << unused)))
     asked = next(steps)
     try:
         for t in range(turn):
