@@ -224,6 +224,17 @@ def delivery_audit(payments: DataFrame, records: DataFrame) -> DataFrame:
     return missing.unionByName(twice).unionByName(unknown).distinct()
 
 
+def lost_payments(payments: DataFrame, records: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Booked payments without a good event in the log or an outbox row that waits for the relay.
+
+    ``usable`` tells whether consumers could process their event.
+    """
+    waiting = outbox.where((F.col("topic") == schemas.TOPIC_RECEIVED) & F.col("published_at").isNull())
+    safe = good_events(records).select("payment_id").union(waiting.select("aggregate_id"))
+    usable = (F.col("payment_id") != "") & (F.col("account_id") != "") & (F.col("currency") != "")
+    return payments.join(safe, "payment_id", "left_anti").withColumn("usable", usable)
+
+
 def publish_latency(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC day of publication: good events and approximate p50 / p99 delay in ms."""
     g = good_events(records)

@@ -37,18 +37,20 @@ def segment(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  fills: Mapping[str, tuple[str, bool]] | None = None,
                  position: str | None = "position",
-                 segments: int | None = None, maxima: Mapping[str, str] | None = None) -> DataFrame:
+                 segments: int | None = None, maxima: Mapping[str, str] | None = None,
+                 sums: Mapping[str, str] | None = None) -> DataFrame:
     """Add order-dependent columns within each key, without a per-key window.
 
     ``order`` must order the rows of a key totally. ``position`` names the 1-based
     rank of the row within its key. Each ``fills`` entry ``name: (column, inclusive)``
     adds ``name``, the last non-null value of ``column`` among the key's rows up to
     and including the current row (inclusive) or strictly before it (exclusive). Each
-    ``maxima`` entry ``name: column`` adds the largest value up to and including the row.
+    ``maxima`` entry ``name: column`` adds the largest value up to and including the row, each
+    ``sums`` entry the sum of a column without nulls.
     Null key values form their own group. The result keeps the segment column so a
     following scan on the same keys and order reuses the partitioning.
     """
-    fills, maxima = dict(fills or {}), dict(maxima or {})
+    fills, maxima, sums = dict(fills or {}), dict(maxima or {}), dict(sums or {})
     seg = segment(df, keys, order, segments)
     ordering = [F.col(o).asc_nulls_first() for o in order]
     local = Window.partitionBy(SEGMENT, *keys).orderBy(*ordering)
@@ -58,8 +60,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name, (src, inclusive) in fills.items():
         frame = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         cols.append(F.last(F.col(src), ignorenulls=True).over(frame).alias(f"_lf_{name}"))
-    for name, src in maxima.items():
-        cols.append(F.max(src).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_lm_{name}"))
+    up_to_here = local.rowsBetween(Window.unboundedPreceding, 0)
+    cols += [F.max(src).over(up_to_here).alias(f"_lm_{name}") for name, src in maxima.items()]
+    cols += [F.sum(src).over(up_to_here).alias(f"_lt_{name}") for name, src in sums.items()]
     scanned = seg.select("*", *cols)
 
     order_struct = F.struct(*[F.col(o) for o in order])
@@ -68,12 +71,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name, (src, _) in fills.items():
         aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order_struct)).alias(f"_sl_{name}"))
     aggs += [F.max(src).alias(f"_sm_{name}") for name, src in maxima.items()]
+    aggs += [F.sum(src).alias(f"_st_{name}") for name, src in sums.items()]
     summary = seg.groupBy(SEGMENT, *keys).agg(*aggs)
     across = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum("_cnt").over(across), F.lit(0)).alias("_off")]
     for name in fills:
         carried.append(F.last(f"_sl_{name}", ignorenulls=True).over(across).alias(f"_cf_{name}"))
     carried += [F.max(f"_sm_{name}").over(across).alias(f"_cm_{name}") for name in maxima]
+    carried += [F.coalesce(F.sum(f"_st_{name}").over(across), F.lit(0)).alias(f"_ct_{name}") for name in sums]
     summary = summary.select(
         F.col(SEGMENT).alias("_sseg"), *[F.col(k).alias(a) for k, a in key_alias.items()], *carried)
 
@@ -86,6 +91,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name in fills:
         out.append(F.coalesce(F.col(f"_lf_{name}"), F.col(f"_cf_{name}")).alias(name))
     out += [F.greatest(f"_lm_{name}", f"_cm_{name}").alias(name) for name in maxima]
+    out += [(F.col(f"_lt_{name}") + F.col(f"_ct_{name}")).alias(name) for name in sums]
     return joined.select(*out)
 
 
