@@ -58,7 +58,7 @@ def screen_payload(df: DataFrame, value_col: str) -> DataFrame:
         F.col("_error").alias("error"),
         *[typed(F.col(f"_d.{c}")).alias(c) for c in ("payment_id", "account_id", "amount_minor", "currency")],
         typed(F.col("_created")).alias("created_at"),
-        *[typed(F.col(f"_d.{c}")).alias(c) for c in ("idempotency_key", "source", "state")],
+        *[typed(F.col(f"_d.{c}")).alias(c) for c in ("idempotency_key", "source", "external_txn_id", "state")],
         typed(F.from_json(F.col("_d.metadata"), "map<string,string>")).alias("metadata"))
     return e.select(*df.columns, result.alias("_s"))
 
@@ -67,7 +67,7 @@ def screen_events(records: DataFrame) -> DataFrame:
     """Split payments.received records into typed events and bad records.
 
     Output: seq, ok, error, payment_id, account_id, amount_minor, currency, created_at,
-    plus key, value, published_at and the decoded idempotency_key, source, state, metadata.
+    plus key, value, published_at and the decoded idempotency_key, source, external_txn_id, state, metadata.
     """
     base = records.where(F.col("topic") == schemas.TOPIC_RECEIVED).select("seq", "key", "value", "published_at")
     s = screen_payload(base, "value")
@@ -76,7 +76,19 @@ def screen_events(records: DataFrame) -> DataFrame:
         *[F.col(f"_s.{c}").alias(c) for c in (
             "payment_id", "account_id", "amount_minor", "currency", "created_at")],
         "key", "value", "published_at",
-        *[F.col(f"_s.{c}").alias(c) for c in ("idempotency_key", "source", "state", "metadata")])
+        *[F.col(f"_s.{c}").alias(c) for c in ("idempotency_key", "source", "external_txn_id", "state", "metadata")])
+
+
+def screen_settled(records: DataFrame) -> DataFrame:
+    """Records of payments.settled with the batch that each reports, or an ``error``."""
+    d = records.where(F.col("topic") == schemas.TOPIC_SETTLED).withColumn("_d", jsonio.decoded_settled(F.col("value")))
+    start = parse_rfc3339(F.col("_d.window_start"))
+    bad = F.col("_d.bad") | (F.col("_d.window_start").isNotNull() & start.isNull())
+    missing = (F.col("_d.batch_id") == "") | (F.col("_d.account_id") == "") | (F.col("_d.currency") == "") | start.isNull()
+    return d.select("seq", "key", "value", "published_at",
+                    F.when(bad, F.lit("bad_payload")).when(missing, F.lit("missing_fields")).alias("error"),
+                    F.col("_d.batch_id").alias("batch_id"), F.date_format(start, "yyyy-MM-dd").alias("day"),
+                    *[F.col(f"_d.{c}").alias(c) for c in ("currency", "txn_count", "total_minor")])
 
 
 def good_events(records: DataFrame) -> DataFrame:

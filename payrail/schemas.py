@@ -99,4 +99,6 @@ FRAUD_CONSUMER = "fraud-consumer"
 NOTIFICATION_CONSUMER = "notification-consumer"
 CONSUMER_GROUPS = (LEDGER_CONSUMER, FRAUD_CONSUMER, NOTIFICATION_CONSUMER)
 
+SETTLED_CONSUMER = "settled-consumer"  # reads payments.settled
+
 CLEARING_ACCOUNT = "clearing_account"
