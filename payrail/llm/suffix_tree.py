@@ -5,17 +5,19 @@ retained if its next-word distribution tells enough that the distribution of its
 retained suffix doesn't. A word is scored in the state of the longest retained context
 before it; what that state hasn't seen falls back to shorter ones.
 
-The tree grows with the corpus, so it is never in one place. Texts are kept in chunks,
-and each chunk asks for sums over all chunks: how often its own words and word sequences
-occur, and how much its own contexts tell. The sums are made in buckets of keys.
+The tree grows with the corpus, so it is never in one place. Texts are kept in chunks.
+For the root and for contexts too common for one task, each chunk asks for sums over all
+chunks: how often its own words and sequences occur, and how much its own contexts tell.
+Every other occurrence of a word travels once, to the place of the context before it, where
+the whole branch below that context is grown and the occurrence is scored.
 """
 
 from __future__ import annotations
 
-import gc
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import count, repeat
 from uuid import uuid4
@@ -34,17 +36,20 @@ from payrail.session import ensure_checkpoint_dir, scratch_path
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
-MAX_LENGTH = 2  # words in a context: the depth of the tree
+COMMON = 1 << 19  # times a context occurs at most for its branch to be grown in one task
+REACH = 3  # words by which a branch grows beyond its first context
 DISCOUNT = 0.5
 SPARE_BITS = 14  # of a sequence's key beside those that count the corpus: one key in 16,000 is shared
 CHUNK_BYTES = 9 << 20
-_STEP = np.uint64(0x9E3779B97F4A7C15)  # a sequence's key is that of its start times this plus its last word's
+_NEXT, _BEFORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)  # odd factors: a key times one, plus a word's
+_LOG_STEPS = 4096  # a log10 probability travels in steps of one in so many, rounded down
 
 Table = tuple[np.ndarray, np.ndarray]  # sorted distinct keys; rows of values, a column for each key
 
 _CHUNK = "chunk bigint, doc_id array<string>, learned array<boolean>, lengths binary, words binary, ids binary"
 _ASKED = "chunk bigint, part int, bucket int, keys binary, sums binary"
 _ANSWER = "chunk bigint, part int, bucket int, sums binary, total double, distinct bigint"
+_SENT = "chunk bigint, bucket int, keys binary, sizes binary, values binary, logs binary"
 _SCORES = ("doc_id string, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
            "base_score double, score double")
 
@@ -87,114 +92,182 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "ids": [_pack(rank[ids])]})
 
 
-def _score_words(words: np.ndarray, ids: np.ndarray, end: int, learned: np.ndarray, max_length: int,
-                 scale: float, exact: np.uint64) -> Generator[list[Table], list[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Whether each word is known, its log10 probability by root counts, and that in the tree.
+def _retained(n: np.ndarray, n_seen: np.ndarray, different: np.ndarray, covered: np.ndarray, gain: np.ndarray,
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Which contexts are worth their parameters, and what each leaves to the shorter one (natural log).
 
-    Yields tables and gets their values back, summed over all chunks. ``learned`` (1 or 0)
-    tells which words count. ``exact`` masks the bits that tell sequences apart: fewer
-    travel in fewer bytes. It and ``scale`` matter only after the first answer.
+    ``n``: times the context occurs; of its next words seen often enough: ``n_seen`` times
+    in all, ``different`` ones, with ``covered`` of the shorter context's probability.
     """
-    order = np.argsort(words)
-    times = np.empty(len(words))
-    times[order] = (yield [(words[order], np.bincount(ids, learned, len(words))[order][None])])[0][0]
-    before = np.concatenate(([end], ids[:-1]))
-    base = (np.log10(times + 1) - scale)[ids]
-    logs, last = base.copy(), words[ids]
-    context, n_context, seen = words[before], times[before], times[ids]
-
-    def sequences() -> tuple[np.ndarray, np.ndarray, np.ndarray, Table]:
-        """Keys of context and word, and the table of those that can occur often enough."""
-        longer = context * _STEP + last
-        at = np.flatnonzero((n_context >= MIN_CONTEXT) & (seen >= MIN_NEXT))
-        keys, place = np.unique(longer[at] & exact, return_inverse=True)
-        return longer, at, place, (keys, np.bincount(place, learned[at], len(keys))[None])
-
-    longer, at, place, table = sequences()
-    grows = np.ones(len(ids), bool)  # where the next shorter context is retained
-    answer = (yield [table])[0][0]
-    for length in range(1, max_length + 1):
-        seen = np.zeros(len(ids))
-        seen[at] = answer[place]
-        # What each context tells. A sequence's share in this chunk adds its share of the sum.
-        inside = np.flatnonzero((n_context >= MIN_CONTEXT) & grows)
-        contexts, of = np.unique(context[inside] & exact, return_inverse=True)
-        n, total, known = seen[inside], n_context[inside], seen[inside] >= MIN_NEXT
-        own, shorter = np.where(known, learned[inside], 0.0), 10 ** logs[inside]
-        inner = np.where(known, (n - DISCOUNT) / total, 1.0)
-        tells = np.stack([np.bincount(of, x, len(contexts)) for x in (
-            own, own / np.maximum(n, 1), own / np.maximum(n, 1) * shorter, own * np.log(inner / shorter))])
-        asked = [(contexts, tells)]
-        if length < max_length:  # no context reaches back over the end of a text
-            context = np.concatenate(([0], longer[:-1])).astype(np.uint64)
-            n_context = np.where((before == end) | ~grows, 0.0, np.concatenate(([0.0], seen[:-1])))
-            longer, at, place, table = sequences()
-            asked.append(table)
-        sums, *more = yield asked
-        answer = more[0][0] if more else None
-        in_all = np.ones(len(contexts))
-        in_all[of] = total
-        n_seen, different, covered, gain = sums
-        backoff = np.log((1 - (n_seen - DISCOUNT * different) / in_all) / np.maximum(1 - covered, 1e-9))
-        retained = gain + (in_all - n_seen) * backoff > different * np.log(in_all) / 2  # worth its parameters
-        logs[inside] = np.where(retained[of], np.where(known, np.log10(inner), logs[inside] + backoff[of] / np.log(10)), logs[inside])
-        grows = np.zeros(len(ids), bool)
-        grows[inside] = retained[of]
-    return times[ids] > 0, base, logs
-
-
-def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turn: int, max_length: int, total: float, distinct: int,
-           ) -> list[Table] | pd.DataFrame:
-    """What a chunk asks after ``turn`` answers, or its scores after the last."""
+    backoff = np.log((1 - (n_seen - DISCOUNT * different) / n) / np.maximum(1 - covered, 1e-9))
+    return gain + (n - n_seen) * backoff > different * np.log(n) / 2, backoff
+
+
+@dataclass
+class _Chunk:
+    """A chunk's words as far as the answers so far tell; one value for each word of its texts."""
+
+    asked: list[Table]
+    lengths: np.ndarray
+    known: np.ndarray | None = None
+    base: np.ndarray | None = None
+    logs: np.ndarray | None = None
+    codes: np.ndarray | None = None  # the corpus's numbers of the words
+    place: np.ndarray | None = None  # in its text
+    travels: list[tuple[int, np.ndarray, np.ndarray]] = field(default_factory=list)  # context's length, words, keys
+
+
+def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turns: int, total: float, distinct: int, common: int) -> _Chunk:
+    """What is known, and asked next, after the answers of ``turns`` turns."""
     words, ids, lengths = _unpack(chunk["words"], np.uint64), _unpack(chunk["ids"], np.int32), _unpack(chunk["lengths"], np.int64)
-    ends = np.cumsum(lengths)
     learned = np.repeat(np.array(chunk["learned"], float), lengths)
-    unused = max(64 - SPARE_BITS - int(total).bit_length(), 0)
-    steps = _score_words(words, ids, int(ids[-1]), learned, max_length, float(np.log10(total + distinct + 1)),
-                         np.uint64((1 << 64) - (1 << unused)))
-    asked = next(steps)
-    try:
-        for t in range(turn):
-            got = answers[answers["turn"] == t].sort_values("bucket")
-            asked = steps.send([np.concatenate([np.empty((len(values), 0)), *(
-                _unpack(s, np.float64).reshape(len(values), -1) for s in got.loc[got["part"] == part, "sums"])], axis=1)
-                for part, (_, values) in enumerate(asked)])
-    except StopIteration as done:
-        known, base, logs = (np.add.reduceat(x, ends - lengths, dtype=float) for x in done.value)
-        return pd.DataFrame({"doc_id": chunk["doc_id"], "learned": chunk["learned"], "n_tokens": lengths,
-                             "n_known": known.astype(int), "train_tokens": int(total), "base_score": base, "score": logs})
-    return asked
 
+    def answer(turn: int, part: int, height: int) -> np.ndarray:
+        got = answers[(answers["turn"] == turn) & (answers["part"] == part)].sort_values("bucket")
+        return np.concatenate([np.empty((height, 0)), *(_unpack(s, np.float64).reshape(height, -1) for s in got["sums"])], axis=1)
 
-def _deal(chunk: int, asked: list[Table], buckets: int) -> pd.DataFrame:
-    """Each table cut into equal ranges of keys."""
+    def table(keys: np.ndarray, at: np.ndarray) -> tuple[Table, np.ndarray]:
+        found, of = np.unique(keys & exact, return_inverse=True)
+        return (found, np.bincount(of, learned[at], len(found))[None]), of
+
+    order = np.argsort(words)
+    state = _Chunk([(words[order], np.bincount(ids, learned, len(words))[order][None])], lengths)
+    if turns == 0:
+        return state
+    times, codes = np.empty((2, len(words)))
+    times[order], codes[order] = answer(0, 0, 2)
+    unused = max(64 - SPARE_BITS - int(total).bit_length(), 0)
+    exact = np.uint64((1 << 64) - (1 << unused))  # fewer bits travel in fewer bytes
+    last, state.known, state.codes = words[ids], times[ids] > 0, codes[ids].astype(np.int32)
+    state.base = (np.log10(times + 1) - np.log10(total + distinct + 1))[ids]
+    state.logs = logs = state.base.copy()
+    state.place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    # Before a text's first word comes an end: that of the text before, or the chunk's last.
+    context, n_context, turn, length = np.roll(last, 1), np.roll(times[ids], 1), 1, 1
+    while True:
+        few = np.flatnonzero((n_context >= MIN_CONTEXT) & (n_context <= common))
+        state.travels.append((length, few, context[few] & exact))
+        many = np.flatnonzero(n_context > common)
+        reaches = state.place[many] >= length  # no context reaches back over the end of a text
+        further = many[reaches]
+        longer = context * _BEFORE + np.roll(last, length + 1)
+        pairs, pair = table((context * _NEXT + last)[many], many)
+        contexts, of_longer = table(longer[further], further)
+        state.asked = [pairs, contexts]
+        if turn == turns:
+            return state
+        seen, n_longer = answer(turn, 0, 1)[0][pair], answer(turn, 1, 1)[0][of_longer]
+        # What each context tells. A sequence's share in this chunk adds its share of the sum.
+        found, of = np.unique(context[many] & exact, return_inverse=True)
+        known = seen >= MIN_NEXT
+        own, shorter = np.where(known, learned[many], 0.0), 10 ** logs[many]
+        inner = np.where(known, (seen - DISCOUNT) / n_context[many], 1.0)
+        state.asked = [(found, np.stack([np.bincount(of, x, len(found)) for x in (
+            own, own / np.maximum(seen, 1), own / np.maximum(seen, 1) * shorter, own * np.log(inner / shorter))]))]
+        if turn + 1 == turns:
+            return state
+        in_all = np.ones(len(found))
+        in_all[of] = n_context[many]
+        retained, backoff = _retained(in_all, *answer(turn + 1, 0, 4))
+        logs[many] = np.where(retained[of], np.where(known, np.log10(inner), logs[many] + backoff[of] / np.log(10)), logs[many])
+        n_context = np.zeros(len(ids))
+        n_context[further] = np.where(retained[of][reaches], n_longer, 0)
+        context, turn, length = longer, turn + 2, length + 1
+
+
+def _cuts(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """(bucket, from, to) of sorted keys cut into equal ranges; empty ones are left out."""
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-    rows = []
-    for part, (keys, values) in enumerate(asked):
-        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows += [(chunk, part, b, _pack(keys[i:j]), _pack(_rounded(values[:, i:j]))) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
-    return pd.DataFrame(rows, columns=["chunk", "part", "bucket", "keys", "sums"])
+    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return [(b, i, j) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sums over all chunks for one range of keys, sent back to each chunk in its order."""
-    keys = [_unpack(k, np.uint64) for k in rows["keys"]]
-    values = np.concatenate([_unpack(s, np.float64).reshape(-1, len(k)) for s, k in zip(rows["sums"], keys)], axis=1)
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.stack([np.bincount(at, v, len(found)) for v in values])
-    own = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
-    first = np.arange(len(rows)) == 0
-    return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(_rounded(sums[:, i])) for i in own], total=first * sums[0].sum(),
-                                                    distinct=first * int((sums[0] > 0).sum()))
+def _deal(chunk: int, asked: list[Table], buckets: int) -> pd.DataFrame:
+    rows = [(chunk, part, b, _pack(keys[i:j]), _pack(_rounded(values[:, i:j])))
+            for part, (keys, values) in enumerate(asked) for b, i, j in _cuts(keys, buckets)]
+    return pd.DataFrame(rows, columns=["chunk", "part", "bucket", "keys", "sums"])
 
 
-def _step(turn: int, last: bool, max_length: int, total: float, distinct: int, buckets: int,
-          ) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def go_on(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        out = _go_on(rows.iloc[0], answers, turn, max_length, total, distinct)
-        return out if last else _deal(rows["chunk"].iat[0], out, buckets)
+def _add_up(buckets: int, numbered: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Sums over all chunks for one range of keys, sent back to each chunk in its order.
 
-    return go_on
+    ``numbered``: with a number for each key, small for frequent ones. The rarest of over two billion share one.
+    """
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = [_unpack(k, np.uint64) for k in rows["keys"]]
+        values = np.concatenate([_unpack(s, np.float64).reshape(-1, len(k)) for s, k in zip(rows["sums"], keys)], axis=1)
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = _rounded(np.stack([np.bincount(at, v, len(found)) for v in values]))
+        if numbered:
+            numbers = np.empty(len(found))
+            numbers[np.argsort(-sums[0], kind="stable")] = np.arange(len(found)) * buckets + rows["bucket"].iat[0]
+            sums = np.stack([sums[0], np.minimum(numbers, (1 << 31) - 1)])
+        own = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+        first = np.arange(len(rows)) == 0
+        return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(sums[:, i]) for i in own], total=first * sums[0].sum(),
+                                                        distinct=first * int((sums[0] > 0).sum()))
+
+    return add_up
+
+
+def _send(chunk: pd.Series, state: _Chunk, buckets: int) -> pd.DataFrame:
+    """Each word with a context that is not too common, on its way to that context's place."""
+    at, keys = (np.concatenate(x) for x in zip(*[t[1:] for t in state.travels]))
+    length = np.repeat([t[0] for t in state.travels], [len(t[1]) for t in state.travels])
+    order = np.argsort(keys, kind="stable")
+    at, keys, length = at[order], keys[order], length[order]
+    text = np.repeat(np.arange(len(state.lengths)) * 2 + np.array(chunk["learned"], int), state.lengths)
+    before = [np.where(state.place[at] + 1 >= length + k, state.codes[at - length - k], -1) for k in range(1, REACH + 1)]
+    values = np.stack([text[at], state.codes[at], *before]).astype(np.int32)
+    logs = np.minimum(np.ceil(-state.logs[at] * _LOG_STEPS), (1 << 16) - 1).astype(np.uint16)
+    rows = []
+    for b, i, j in _cuts(keys, buckets):
+        found, sizes = np.unique(keys[i:j], return_counts=True)
+        rows.append((chunk["chunk"], b, _pack(found), _pack(sizes), _pack(values[:, i:j]), _pack(logs[i:j])))
+    return pd.DataFrame(rows, columns=["chunk", "bucket", "keys", "sizes", "values", "logs"])
+
+
+def _grow(rows: pd.DataFrame) -> pd.DataFrame:
+    """Grow the branches of all contexts of one range; what each text gains in them goes back to its chunk."""
+    keys = np.concatenate([np.repeat(_unpack(k, np.uint64), _unpack(s, np.int64)) for k, s in zip(rows["keys"], rows["sizes"])])
+    values = [_unpack(v, np.int32).reshape(REACH + 2, -1) for v in rows["values"]]
+    ends = np.cumsum([v.shape[1] for v in values])[:-1]
+    text, word, *before = np.concatenate(values, axis=1)
+    shorter = np.concatenate([_unpack(x, np.uint16) for x in rows["logs"]]) * (-np.log(10) / _LOG_STEPS)
+    logs, at = shorter.copy(), np.arange(len(keys))
+    for back in [*before, None]:
+        _, of = np.unique(keys, return_inverse=True)
+        times = np.bincount(of, text[at] & 1)
+        enough = times[of] >= MIN_CONTEXT
+        at, of = at[enough], of[enough]
+        if not len(at):
+            break
+        _, first, pair = np.unique(of << 32 | word[at], return_index=True, return_inverse=True)
+        seen = np.bincount(pair, text[at] & 1)
+        known, context, n = seen >= MIN_NEXT, of[first], np.maximum(times[of[first]], 1)
+        inner = np.log(np.where(known, seen - DISCOUNT, 1) / n)
+        told = [np.bincount(context, np.where(known, x, 0), len(times)) for x in (
+            seen, 1, np.exp(logs[at[first]]), seen * (inner - logs[at[first]]))]
+        retained, backoff = _retained(np.maximum(times, 1), *told)
+        grown = retained[of]
+        at, of, pair = at[grown], of[grown], pair[grown]
+        logs[at] = np.where(known[pair], inner[pair], logs[at] + backoff[of])
+        if back is not None:
+            reaches = back[at] >= 0
+            at = at[reaches]
+            keys = of[reaches] << 32 | back[at]
+    gains = zip(np.split(text >> 1, ends), np.split((logs - shorter) / np.log(10), ends))
+    return rows[["chunk", "bucket"]].assign(part=0, sums=[_pack(np.bincount(t, g).astype(np.float32)) for t, g in gains])
+
+
+def _scores(chunk: pd.Series, state: _Chunk, gains: pd.Series, total: float) -> pd.DataFrame:
+    starts = np.cumsum(state.lengths) - state.lengths
+    known, base, logs = (np.add.reduceat(x, starts, dtype=float) for x in (state.known, state.base, state.logs))
+    for packed in gains:
+        gain = _unpack(packed, np.float32)
+        logs[:len(gain)] += gain
+    return pd.DataFrame({"doc_id": chunk["doc_id"], "learned": chunk["learned"], "n_tokens": state.lengths,
+                         "n_known": known.astype(int), "train_tokens": int(total), "base_score": base, "score": logs})
 
 
 def _store(texts: DataFrame) -> DataFrame:
@@ -207,47 +280,52 @@ def _store(texts: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
-def score_texts(docs: DataFrame, learn: Column, max_length: int = MAX_LENGTH) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, common: int = COMMON) -> DataFrame:
     """Learn from the rows where ``learn`` holds and score all (doc_id, text) rows.
 
     Returns doc_id, learned, n_tokens, n_known (words that occur in what was learned),
     train_tokens, base_score (root counts plus one alone) and score, both log10
     probabilities of the whole text. Null texts are empty: only their end is scored.
-    Repeated rows are learned and scored one by one. Contexts grow by a word at a time, up to
-    ``max_length`` or until none is retained.
+    Repeated rows are learned and scored one by one. Contexts grow by a word at a time while they
+    are retained: those that occur over ``common`` times to any length, others by ``REACH`` words more.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chunks = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
     chunks = _store(chunks)
-    buckets = chunks.count() // 2 + 1
+    n_chunks = chunks.count()
+    buckets, places = n_chunks // 8 + 1, 2 * n_chunks + 1
+    total, distinct, answers = 0.0, 0, []
 
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, chunk in batch.iterrows():
-                yield _deal(chunk["chunk"], _go_on(chunk, None, 0, max_length, 0.0, 0), buckets)
+                yield _deal(chunk["chunk"], _go_on(chunk, None, 0, 0.0, 0, common).asked, buckets)
 
-    def answered(length: int, last: bool) -> DataFrame:
+    def answered(then: Callable[[pd.Series, _Chunk, pd.DataFrame], pd.DataFrame], schema: str, gains: DataFrame | None = None) -> DataFrame:
+        turns, n, v = len(answers), total, distinct
         so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
-                                          for t, a in enumerate(answers)])
-        return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(
-            _step(len(answers), last, length, total, distinct, buckets), _SCORES if last else _ASKED)
-
-    answers: list[DataFrame] = []
-    total, distinct, asked = 0.0, 0, chunks.mapInPandas(begin, _ASKED)
-    while len(answers) < max_length + 2:
-        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up, _ANSWER).checkpoint()
-        asked = None
-        gc.collect()
-        docs.sparkSession.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once nothing refers to them
-        if len(answers) >= 2 and answer.isEmpty():
+                                          for t, a in enumerate([*answers, *([gains] if gains else [])])])
+
+        def go_on(rows: pd.DataFrame, got: pd.DataFrame) -> pd.DataFrame:
+            return then(rows.iloc[0], _go_on(rows.iloc[0], got, turns, n, v, common), got[got["turn"] == turns])
+
+        return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(go_on, schema)
+
+    asked = chunks.mapInPandas(begin, _ASKED)
+    while True:
+        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up(buckets, not answers), _ANSWER).checkpoint()
+        if answers and answer.isEmpty():
             break
         answers.append(answer)
         if len(answers) == 1:
             size = answer.agg(F.sum("total"), F.sum("distinct")).first()
             total, distinct = size[0] or 0.0, size[1] or 0
-        asked = answered(max_length, last=False)
-    return answered(len(answers) - 2, last=True).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+        asked = answered(lambda chunk, state, _: _deal(chunk["chunk"], state.asked, buckets), _ASKED)
+    sent = answered(lambda chunk, state, _: _send(chunk, state, places), _SENT)
+    gains = sent.groupBy("bucket").applyInPandas(_grow, "chunk bigint, bucket int, part int, sums binary")
+    scored = answered(lambda chunk, state, got: _scores(chunk, state, got["sums"], total), _SCORES, gains)
+    return scored.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Corpus operators against brute-force versions on small made-up rows, odd ones included."""
 
+import functools
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -181,6 +183,63 @@ def test_suffix_tree_learns_rare_words_of_a_large_corpus(spark):
     assert all(scored[1][i]["score"] == pytest.approx(r["score"]) for i, r in scored[0].items())
 
 
+def suffix_tree_scores(texts, learned, depth):
+    """The tree in plain dictionaries: log10 probability of each text."""
+    tokens = [[b"", *words_of((t or "").lower()), b""] for t in texts]
+    root = Counter(w for t, use in zip(tokens, learned) if use for w in t[1:])
+    after = defaultdict(Counter)
+    for t, use in zip(tokens, learned):
+        for i in range(1, len(t) * use):
+            for k in range(1, min(i, depth) + 1):
+                after[tuple(t[i - k:i])][t[i]] += 1
+    size = sum(root.values()) + len(root) + 1
+
+    def chance(context, word):
+        """In the state of the longest retained suffix of a context."""
+        for k in range(1, len(context) + 1):
+            if not retained(context[-k:]):
+                context = context[len(context) - k + 1:]
+                break
+        if not context:
+            return (root[word] + 1) / size
+        n = sum(after[context].values())
+        if after[context][word] > 1:
+            return (after[context][word] - 0.5) / n
+        return chance(context[1:], word) * rest(context)
+
+    def rest(context):
+        seen = {w: c for w, c in after[context].items() if c > 1}
+        return (1 - (sum(seen.values()) - len(seen) / 2) / sum(after[context].values())) / max(
+            1 - sum(chance(context[1:], w) for w in seen), 1e-9)
+
+    @functools.cache
+    def retained(context):
+        n = sum(after[context].values())
+        if n < 10 or len(context) > 1 and not retained(context[1:]):
+            return False
+        seen = {w: c for w, c in after[context].items() if c > 1}
+        gain = sum(c * math.log((c - 0.5) / n / chance(context[1:], w)) for w, c in seen.items())
+        return gain + (n - sum(seen.values())) * math.log(rest(context)) > len(seen) * math.log(n) / 2
+
+    return [sum(math.log10(chance(tuple(t[max(0, i - depth):i]), t[i])) for i in range(1, len(t))) for t in tokens]
+
+
+@pytest.mark.parametrize("common", [1 << 19, 100, 10])
+def test_suffix_tree_equals_plain_dictionaries(spark, common):
+    rng = random.Random(8)
+    texts = [None, "", "unheard", "A b c d a"]
+    for _ in range(150):  # the next word depends on up to three before it
+        text = ["a", "b", "c"]
+        while len(text) < 60:
+            text.append("abcdefg"["abcdefg".index(text[-3]) ^ "abcd".index(text[-1]) if rng.random() < 0.7 and text[-1] < "e"
+                        and text[-3] < "e" else rng.randrange(7)])
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 > 0, common).collect()}
+    want = suffix_tree_scores(texts, [i % 4 > 0 for i in range(len(texts))], 4)
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=2e-3)
+
+
 def test_winnowing_keeps_rightmost_smallest_hashes(spark, docs):
     assert docs.select(winnowing.winnow(F.col("text"))).count() == docs.count()
     shared = " ".join(f"s{i}" for i in range(15))
