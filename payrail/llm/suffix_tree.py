@@ -31,13 +31,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from payrail.functions.shipping import ship_by_value
-from payrail.session import ensure_checkpoint_dir, scratch_path
+from payrail.session import ensure_checkpoint_dir
 
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
 MIN_NEXT = 2  # times a word follows a context at least; the others share what is left
 COMMON = 1 << 19  # times a context occurs at most for its branch to be grown in one task
-REACH = 3  # words by which a branch grows beyond its first context
+REACH = 2  # words by which a branch grows beyond its first context
 DISCOUNT = 0.5
 SPARE_BITS = 14  # of a sequence's key beside those that count the corpus: one key in 16,000 is shared
 CHUNK_BYTES = 9 << 20
@@ -46,9 +46,10 @@ _LOG_STEPS = 4096  # a log10 probability travels in steps of one in so many, rou
 
 Table = tuple[np.ndarray, np.ndarray]  # sorted distinct keys; rows of values, a column for each key
 
-_CHUNK = "chunk bigint, doc_id array<string>, learned array<boolean>, lengths binary, words binary, ids binary"
+_TEXTS = "chunk bigint, doc_id array<string>, learned array<boolean>, lengths binary, ids binary"
+_CUT, _CHUNK = f"{_TEXTS}, words binary, n_learned bigint", f"{_TEXTS}, times binary, numbers binary, distinct bigint"
 _ASKED = "chunk bigint, part int, bucket int, keys binary, sums binary"
-_ANSWER = "chunk bigint, part int, bucket int, sums binary, total double, distinct bigint"
+_ANSWER = "chunk bigint, part int, bucket int, sums binary, distinct bigint"
 _SENT = "chunk bigint, bucket int, keys binary, sizes binary, values binary, logs binary"
 _SCORES = ("doc_id string, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
            "base_score double, score double")
@@ -89,7 +90,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rank[order] = np.arange(len(order), dtype=np.int32)
             yield pd.DataFrame({"chunk": [next(number)], "doc_id": [rows["doc_id"].tolist()], "learned": [rows["learned"].tolist()],
                                 "lengths": [_pack(np.array([len(t) for t in texts]))], "words": [_pack(words[order])],
-                                "ids": [_pack(rank[ids])]})
+                                "ids": [_pack(rank[ids])], "n_learned": [sum(len(t) for t, use in zip(texts, rows["learned"]) if use)]})
 
 
 def _retained(n: np.ndarray, n_seen: np.ndarray, different: np.ndarray, covered: np.ndarray, gain: np.ndarray,
@@ -112,43 +113,59 @@ class _Chunk:
     known: np.ndarray | None = None
     base: np.ndarray | None = None
     logs: np.ndarray | None = None
-    codes: np.ndarray | None = None  # the corpus's numbers of the words
+    times: np.ndarray | None = None
+    numbers: np.ndarray | None = None
     place: np.ndarray | None = None  # in its text
     travels: list[tuple[int, np.ndarray, np.ndarray]] = field(default_factory=list)  # context's length, words, keys
 
 
-def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turns: int, total: float, distinct: int, common: int) -> _Chunk:
+def _received(answers: pd.DataFrame, turn: int, part: int, height: int) -> np.ndarray:
+    """All sums for one table of one turn, in the order of its keys."""
+    got = answers[(answers["turn"] == turn) & (answers["part"] == part)].sort_values("bucket")
+    return np.concatenate([np.empty((height, 0)), *(_unpack(s, np.float64).reshape(height, -1) for s in got["sums"])], axis=1)
+
+
+def _count_words(chunk: pd.Series) -> list[Table]:
+    words, ids = _unpack(chunk["words"], np.uint64), _unpack(chunk["ids"], np.int32)
+    order = np.argsort(words)
+    learned = np.repeat(np.array(chunk["learned"], float), _unpack(chunk["lengths"], np.int64))
+    return [(words[order], np.bincount(ids, learned, len(words))[order][None])]
+
+
+def _number_words(rows: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
+    """A chunk with its words' counts and numbers in the corpus in place of the words."""
+    order = np.argsort(_unpack(rows["words"].iat[0], np.uint64))
+    values = np.empty((2, len(order)))
+    values[:, order] = _received(answer.assign(turn=0), 0, 0, 2)
+    return rows.drop(columns=["words", "n_learned"]).assign(
+        times=[_pack(values[0].astype(np.int64))], numbers=[_pack(values[1].astype(np.int32))], distinct=answer["distinct"].sum())
+
+
+def _go_on(chunk: pd.Series, answers: pd.DataFrame, turns: int, total: int, distinct: int, common: int) -> _Chunk:
     """What is known, and asked next, after the answers of ``turns`` turns."""
-    words, ids, lengths = _unpack(chunk["words"], np.uint64), _unpack(chunk["ids"], np.int32), _unpack(chunk["lengths"], np.int64)
+    ids, lengths = _unpack(chunk["ids"], np.int32), _unpack(chunk["lengths"], np.int64)
+    times, numbers = _unpack(chunk["times"], np.int64), _unpack(chunk["numbers"], np.int32)
     learned = np.repeat(np.array(chunk["learned"], float), lengths)
-
-    def answer(turn: int, part: int, height: int) -> np.ndarray:
-        got = answers[(answers["turn"] == turn) & (answers["part"] == part)].sort_values("bucket")
-        return np.concatenate([np.empty((height, 0)), *(_unpack(s, np.float64).reshape(height, -1) for s in got["sums"])], axis=1)
+    unused = max(64 - SPARE_BITS - total.bit_length(), 0)
+    exact = np.uint64((1 << 64) - (1 << unused))  # fewer bits travel in fewer bytes
 
     def table(keys: np.ndarray, at: np.ndarray) -> tuple[Table, np.ndarray]:
         found, of = np.unique(keys & exact, return_inverse=True)
         return (found, np.bincount(of, learned[at], len(found))[None]), of
 
-    order = np.argsort(words)
-    state = _Chunk([(words[order], np.bincount(ids, learned, len(words))[order][None])], lengths)
-    if turns == 0:
-        return state
-    times, codes = np.empty((2, len(words)))
-    times[order], codes[order] = answer(0, 0, 2)
-    unused = max(64 - SPARE_BITS - int(total).bit_length(), 0)
-    exact = np.uint64((1 << 64) - (1 << unused))  # fewer bits travel in fewer bytes
-    last, state.known, state.codes = words[ids], times[ids] > 0, codes[ids].astype(np.int32)
-    state.base = (np.log10(times + 1) - np.log10(total + distinct + 1))[ids]
-    state.logs = logs = state.base.copy()
-    state.place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = numbers.astype(np.uint64) * _NEXT
+    last = ((keys ^ keys >> np.uint64(32)) * _BEFORE)[ids]
+    base = (np.log10(times + 1) - np.log10(total + distinct + 1))[ids]
+    logs = base.copy()
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    state = _Chunk([], lengths, times[ids] > 0, base, logs, times[ids], numbers[ids], place)
     # Before a text's first word comes an end: that of the text before, or the chunk's last.
-    context, n_context, turn, length = np.roll(last, 1), np.roll(times[ids], 1), 1, 1
+    context, n_context, turn, length = np.roll(last, 1), np.roll(state.times, 1), 0, 1
     while True:
         few = np.flatnonzero((n_context >= MIN_CONTEXT) & (n_context <= common))
         state.travels.append((length, few, context[few] & exact))
         many = np.flatnonzero(n_context > common)
-        reaches = state.place[many] >= length  # no context reaches back over the end of a text
+        reaches = place[many] >= length  # no context reaches back over the end of a text
         further = many[reaches]
         longer = context * _BEFORE + np.roll(last, length + 1)
         pairs, pair = table((context * _NEXT + last)[many], many)
@@ -156,7 +173,7 @@ def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turns: int, total: fl
         state.asked = [pairs, contexts]
         if turn == turns:
             return state
-        seen, n_longer = answer(turn, 0, 1)[0][pair], answer(turn, 1, 1)[0][of_longer]
+        seen, n_longer = _received(answers, turn, 0, 1)[0][pair], _received(answers, turn, 1, 1)[0][of_longer]
         # What each context tells. A sequence's share in this chunk adds its share of the sum.
         found, of = np.unique(context[many] & exact, return_inverse=True)
         known = seen >= MIN_NEXT
@@ -168,7 +185,7 @@ def _go_on(chunk: pd.Series, answers: pd.DataFrame | None, turns: int, total: fl
             return state
         in_all = np.ones(len(found))
         in_all[of] = n_context[many]
-        retained, backoff = _retained(in_all, *answer(turn + 1, 0, 4))
+        retained, backoff = _retained(in_all, *_received(answers, turn + 1, 0, 4))
         logs[many] = np.where(retained[of], np.where(known, np.log10(inner), logs[many] + backoff[of] / np.log(10)), logs[many])
         n_context = np.zeros(len(ids))
         n_context[further] = np.where(retained[of][reaches], n_longer, 0)
@@ -191,7 +208,7 @@ def _deal(chunk: int, asked: list[Table], buckets: int) -> pd.DataFrame:
 def _add_up(buckets: int, numbered: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Sums over all chunks for one range of keys, sent back to each chunk in its order.
 
-    ``numbered``: with a number for each key, small for frequent ones. The rarest of over two billion share one.
+    ``numbered``: with a number for each key, from 1, small for frequent ones. The rarest of over two billion share one.
     """
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [_unpack(k, np.uint64) for k in rows["keys"]]
@@ -200,11 +217,11 @@ def _add_up(buckets: int, numbered: bool) -> Callable[[pd.DataFrame], pd.DataFra
         sums = _rounded(np.stack([np.bincount(at, v, len(found)) for v in values]))
         if numbered:
             numbers = np.empty(len(found))
-            numbers[np.argsort(-sums[0], kind="stable")] = np.arange(len(found)) * buckets + rows["bucket"].iat[0]
+            numbers[np.argsort(-sums[0], kind="stable")] = np.arange(len(found)) * buckets + rows["bucket"].iat[0] + 1
             sums = np.stack([sums[0], np.minimum(numbers, (1 << 31) - 1)])
         own = np.split(at, np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(rows)) == 0
-        return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(sums[:, i]) for i in own], total=first * sums[0].sum(),
+        return rows[["chunk", "part", "bucket"]].assign(sums=[_pack(sums[:, i]) for i in own],
                                                         distinct=first * int((sums[0] > 0).sum()))
 
     return add_up
@@ -214,11 +231,16 @@ def _send(chunk: pd.Series, state: _Chunk, buckets: int) -> pd.DataFrame:
     """Each word with a context that is not too common, on its way to that context's place."""
     at, keys = (np.concatenate(x) for x in zip(*[t[1:] for t in state.travels]))
     length = np.repeat([t[0] for t in state.travels], [len(t[1]) for t in state.travels])
-    order = np.argsort(keys, kind="stable")
+    word = np.where(state.times >= MIN_NEXT, state.numbers, 0)  # 0: too rare to tell apart
+    order = np.lexsort((word[at], keys))
     at, keys, length = at[order], keys[order], length[order]
     text = np.repeat(np.arange(len(state.lengths)) * 2 + np.array(chunk["learned"], int), state.lengths)
-    before = [np.where(state.place[at] + 1 >= length + k, state.codes[at - length - k], -1) for k in range(1, REACH + 1)]
-    values = np.stack([text[at], state.codes[at], *before]).astype(np.int32)
+    values, reaches = [text[at], word[at]], np.ones(len(at), bool)
+    for k in range(REACH):  # back to the end before the text, or to a word too rare for any context
+        before = at - length - k - 1
+        reaches &= (state.place[at] >= length + k) & (state.times[before] >= MIN_CONTEXT)
+        values.append(np.where(reaches, state.numbers[before], 0))
+    values = np.stack(values).astype(np.int32)
     logs = np.minimum(np.ceil(-state.logs[at] * _LOG_STEPS), (1 << 16) - 1).astype(np.uint16)
     rows = []
     for b, i, j in _cuts(keys, buckets):
@@ -244,7 +266,7 @@ def _grow(rows: pd.DataFrame) -> pd.DataFrame:
             break
         _, first, pair = np.unique(of << 32 | word[at], return_index=True, return_inverse=True)
         seen = np.bincount(pair, text[at] & 1)
-        known, context, n = seen >= MIN_NEXT, of[first], np.maximum(times[of[first]], 1)
+        known, context, n = (seen >= MIN_NEXT) & (word[at[first]] > 0), of[first], np.maximum(times[of[first]], 1)
         inner = np.log(np.where(known, seen - DISCOUNT, 1) / n)
         told = [np.bincount(context, np.where(known, x, 0), len(times)) for x in (
             seen, 1, np.exp(logs[at[first]]), seen * (inner - logs[at[first]]))]
@@ -253,31 +275,28 @@ def _grow(rows: pd.DataFrame) -> pd.DataFrame:
         at, of, pair = at[grown], of[grown], pair[grown]
         logs[at] = np.where(known[pair], inner[pair], logs[at] + backoff[of])
         if back is not None:
-            reaches = back[at] >= 0
+            reaches = back[at] > 0
             at = at[reaches]
             keys = of[reaches] << 32 | back[at]
     gains = zip(np.split(text >> 1, ends), np.split((logs - shorter) / np.log(10), ends))
     return rows[["chunk", "bucket"]].assign(part=0, sums=[_pack(np.bincount(t, g).astype(np.float32)) for t, g in gains])
 
 
-def _scores(chunk: pd.Series, state: _Chunk, gains: pd.Series, total: float) -> pd.DataFrame:
+def _scores(chunk: pd.Series, state: _Chunk, gains: pd.Series, total: int) -> pd.DataFrame:
     starts = np.cumsum(state.lengths) - state.lengths
     known, base, logs = (np.add.reduceat(x, starts, dtype=float) for x in (state.known, state.base, state.logs))
     for packed in gains:
         gain = _unpack(packed, np.float32)
         logs[:len(gain)] += gain
     return pd.DataFrame({"doc_id": chunk["doc_id"], "learned": chunk["learned"], "n_tokens": state.lengths,
-                         "n_known": known.astype(int), "train_tokens": int(total), "base_score": base, "score": logs})
+                         "n_known": known.astype(int), "train_tokens": total, "base_score": base, "score": logs})
 
 
-def _store(texts: DataFrame) -> DataFrame:
-    """The chunks as a table dealt by their number, so that they never travel to their answers."""
-    spark = texts.sparkSession
-    size = texts.agg(F.sum("size")).first()[0] or 0
+def _store(chunks: DataFrame, parts: int) -> tuple[str, DataFrame]:
+    """Chunks as a new table dealt by their number, so that they never travel to their answers."""
     name = f"text_chunks_{uuid4().hex}"
-    (texts.mapInPandas(_cut, _CHUNK).write.bucketBy(2 * (size // CHUNK_BYTES) + 8, "chunk")
-     .option("path", scratch_path(spark, name)).saveAsTable(name))
-    return spark.table(name)
+    chunks.write.bucketBy(parts, "chunk").saveAsTable(name)
+    return name, chunks.sparkSession.table(name)
 
 
 def score_texts(docs: DataFrame, learn: Column, common: int = COMMON) -> DataFrame:
@@ -289,39 +308,43 @@ def score_texts(docs: DataFrame, learn: Column, common: int = COMMON) -> DataFra
     Repeated rows are learned and scored one by one. Contexts grow by a word at a time while they
     are retained: those that occur over ``common`` times to any length, others by ``REACH`` words more.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    chunks = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
-                         F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
-    chunks = _store(chunks)
-    n_chunks = chunks.count()
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
+    parts = 2 * ((texts.agg(F.sum("size")).first()[0] or 0) // CHUNK_BYTES) + 8
+    name, cut = _store(texts.mapInPandas(_cut, _CUT), parts)
+    n_chunks, total = cut.agg(F.count("*"), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
     buckets, places = n_chunks // 8 + 1, 2 * n_chunks + 1
-    total, distinct, answers = 0.0, 0, []
 
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, chunk in batch.iterrows():
-                yield _deal(chunk["chunk"], _go_on(chunk, None, 0, 0.0, 0, common).asked, buckets)
+                yield _deal(chunk["chunk"], _count_words(chunk), buckets)
 
-    def answered(then: Callable[[pd.Series, _Chunk, pd.DataFrame], pd.DataFrame], schema: str, gains: DataFrame | None = None) -> DataFrame:
-        turns, n, v = len(answers), total, distinct
+    counted = cut.mapInPandas(begin, _ASKED).groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=True), _ANSWER)
+    _, chunks = _store(cut.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(_number_words, _CHUNK), parts)
+    distinct = chunks.agg(F.sum("distinct")).first()[0] or 0
+    spark.sql(f"DROP TABLE {name}")  # made above, and replaced
+
+    def answered(then: Callable[[pd.Series, _Chunk, pd.DataFrame], pd.DataFrame], schema: str, *gains: DataFrame) -> DataFrame:
+        turns = len(answers)
         so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
-                                          for t, a in enumerate([*answers, *([gains] if gains else [])])])
+                                          for t, a in enumerate([*answers, *gains])], nothing)
 
         def go_on(rows: pd.DataFrame, got: pd.DataFrame) -> pd.DataFrame:
-            return then(rows.iloc[0], _go_on(rows.iloc[0], got, turns, n, v, common), got[got["turn"] == turns])
+            return then(rows.iloc[0], _go_on(rows.iloc[0], got, turns, total, distinct, common), got[got["turn"] == turns])
 
         return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(go_on, schema)
 
-    asked = chunks.mapInPandas(begin, _ASKED)
+    answers: list[DataFrame] = []
+    nothing = spark.createDataFrame([], "chunk bigint, turn int, part int, bucket int, sums binary")
     while True:
-        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up(buckets, not answers), _ANSWER).checkpoint()
-        if answers and answer.isEmpty():
+        asked = answered(lambda chunk, state, _: _deal(chunk["chunk"], state.asked, buckets), _ASKED)
+        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=False), _ANSWER).checkpoint()
+        if answer.isEmpty():
             break
         answers.append(answer)
-        if len(answers) == 1:
-            size = answer.agg(F.sum("total"), F.sum("distinct")).first()
-            total, distinct = size[0] or 0.0, size[1] or 0
-        asked = answered(lambda chunk, state, _: _deal(chunk["chunk"], state.asked, buckets), _ASKED)
     sent = answered(lambda chunk, state, _: _send(chunk, state, places), _SENT)
     gains = sent.groupBy("bucket").applyInPandas(_grow, "chunk bigint, bucket int, part int, sums binary")
     scored = answered(lambda chunk, state, got: _scores(chunk, state, got["sums"], total), _SCORES, gains)
