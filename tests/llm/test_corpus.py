@@ -235,9 +235,11 @@ def test_suffix_tree_equals_plain_dictionaries(spark, common):
                         and text[-3] < "e" else rng.randrange(7)])
         texts.append(" ".join(text))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 > 0, common).collect()}
-    want = suffix_tree_scores(texts, [i % 4 > 0 for i in range(len(texts))], 4)
-    assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=2e-3)
+    got = sorted(suffix_tree.score_texts(docs, F.col("doc_id") % 4 > 0, common).collect(), key=lambda r: r["doc_id"])
+    learned = [i % 4 > 0 for i in range(len(texts))]
+    assert [r["score"] for r in got] == pytest.approx(suffix_tree_scores(texts, learned, 3), rel=2e-3)
+    assert [r["base_score"] for r in got] == pytest.approx(suffix_tree_scores(texts, learned, 0))
+    assert {r["train_tokens"] for r in got} == {sum(len(words_of(t)) + 1 for t, use in zip(texts, learned) if use)}
 
 
 def test_winnowing_keeps_rightmost_smallest_hashes(spark, docs):
