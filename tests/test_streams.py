@@ -61,6 +61,27 @@ def test_claims_survive_a_restart_and_expire(spark, tmp_path, monkeypatch):
     assert claims((9, "k", 105)) == [9]
 
 
+def test_keys_share_states_but_expire_one_by_one(spark, tmp_path, monkeypatch):
+    """Requests made up for the test: each call is one arrival, read by a new run."""
+    def claims(*requests):
+        rows = [(i, start + dt.timedelta(seconds=s), key, "CARD", None, "a", 1, "INR", 1, None) for i, key, s in requests]
+        spark.createDataFrame(rows, schemas.PAYMENT_REQUESTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/payment_requests.parquet")
+        query = jobs.claim_stream(read_table_stream(spark, str(tmp_path), "payment_requests"), 4).writeStream.option(
+            "checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start(f"{tmp_path}/claims")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+        return {r["request_id"]: r["winner_request_id"] for r in spark.read.parquet(f"{tmp_path}/claims").collect()}
+
+    start = dt.datetime(2024, 1, 1)
+    monkeypatch.setattr(state, "LATENESS", "0 seconds")
+    monkeypatch.setattr(state, "SHARED_STATES", 1, raising=False)
+    assert claims((1, "k", 107), (2, "K", 107), (3, "k", 108)) == {1: 1, 2: 2, 3: 1}
+    time.sleep(5)
+    claims((4, "x", 10))
+    found = claims((5, "k", 105), (6, "x", 9))
+    assert (found[5], found[6]) == (5, 4)  # k's time has passed, x's hasn't
+
+
 def test_claims_go_on_from_earlier_winners(spark, tmp_path):
     def at(second):
         return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=second)
