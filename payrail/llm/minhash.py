@@ -5,14 +5,16 @@ orders of the signature's values. Sets that agree on a long prefix of an order l
 side in it; such neighbours are linked, and the links' components are the regions in which
 close sets are looked for. A region too large to compare in one task is taken apart again
 by longer prefixes, so depth follows density. Inside a region the full sets are compared.
+That connects most of a dense region; then all its sets that aren't connected yet and are of
+like size are compared block by block, so that no link inside a region is lost.
 
 With ``ORDERS`` = 48, two sets of similarity 0.85 fall into different regions with a chance
-below one in a million at the first depth, and about one in 40,000, 1,600 and 140 at the next
-three. A set that is close to several others has as many chances.
+below one in a million. A set that is close to several others has as many chances.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -33,7 +35,7 @@ VALUES = 128  # in a signature, one byte each
 ORDERS = 48
 DEPTHS = (8, 10, 12, 14, 16)  # agreeing values that make neighbours, from sparse to dense regions
 REGION_SHINGLES = 2_000_000  # compared in one task: 16 MB of hashes
-CROWD_ORDERS = 4  # in which a region too dense for any depth is compared, piece by piece
+CROWD_ORDERS = 4  # in which a region too dense for any depth is first compared, piece by piece
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -126,10 +128,13 @@ def _pieces(sets: DataFrame, order: int) -> DataFrame:
     return cut.select("node", F.concat_ws("-", F.lit(order), F.spark_partition_id(), "region").alias("region"))
 
 
-def find_regions(sets: DataFrame) -> DataFrame:
-    """Rows (node, region) of all sets that have neighbours; a dense set may be in several regions."""
+def find_regions(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows (node, region) of all sets that have neighbours, and the sets of regions that had to be taken apart.
+
+    A dense set may be in several regions. The second table has the regions as they were before.
+    """
     links = neighbour_links(sets).distinct().checkpoint()
-    weights, done, open_sets = sets.select("node", "n_shingles", "signature"), [], None
+    weights, done, open_sets, crowds = sets.select("node", "n_shingles", "signature"), [], None, None
     for depth in DEPTHS:
         near = links.where(F.col("depth") >= depth)
         if open_sets is not None:  # only links inside what is still too large
@@ -139,6 +144,7 @@ def find_regions(sets: DataFrame) -> DataFrame:
         sized = grouped.join(sizes, "region").checkpoint()
         done.append(sized.where(F.col("_size") <= REGION_SHINGLES).select("node", F.col("region").cast("string")))
         open_sets = sized.where(F.col("_size") > REGION_SHINGLES).drop("_size")
+        crowds = crowds or open_sets
         if open_sets.isEmpty():
             break
     else:
@@ -146,12 +152,39 @@ def find_regions(sets: DataFrame) -> DataFrame:
     regions = done[0]
     for more in done[1:]:
         regions = regions.unionByName(more)
-    return regions
+    return regions, crowds
+
 
+def block_pairs(crowds: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
+    """Rows (node, region, component) in which all sets of a crowd meet that may be close and aren't connected.
 
-def close_sets(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    Sets are dealt to blocks of like size, and two blocks make a region. A component that would
+    fill a block has blocks of its own, which needn't meet each other.
+    """
+    room = REGION_SHINGLES // 2
+    step = math.log(100 / min_percent) + 1e-9  # close sets are at most one step apart in size
+    sets = crowds.join(components, "node", "left").select(
+        F.col("region").alias("crowd"), "node", "n_shingles", F.coalesce("component", "node").alias("component"),
+        F.floor(F.log("n_shingles") / step).alias("size"))
+    filling = sets.groupBy("crowd", "component").agg(F.sum("n_shingles").alias("_sum")).where(F.col("_sum") > room)
+    sets = sets.join(filling.select("crowd", "component", F.col("component").alias("home")), ["crowd", "component"], "left")
+    sets = sets.fillna(-1, "home")
+    cells = sets.groupBy("crowd", "home", "size").agg(F.ceil(F.sum("n_shingles") / room).alias("blocks")).checkpoint()
+    blocks = cells.select("crowd", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number"), "home", "size").select(
+        "crowd", F.struct("size", "home", "number").alias("block"))
+    one, other = F.col("one.block"), F.col("other.block")
+    pairs = blocks.alias("one").join(blocks.alias("other"), (F.col("one.crowd") == F.col("other.crowd")) & (one <= other) & (
+        other["size"] - one["size"] <= 1) & ((one["home"] != other["home"]) | (one["home"] == -1)))
+    members = pairs.select("one.crowd", F.to_json(F.array(one, other)).alias("region"),
+                           F.explode(F.array_distinct(F.array(one, other))).alias("block"))
+    dealt = sets.join(cells, ["crowd", "home", "size"]).withColumn("number", F.pmod(F.xxhash64("node"), "blocks")).select(
+        "crowd", F.struct("size", "home", "number").alias("block"), "node", "component")
+    return dealt.join(members, ["crowd", "block"]).select("node", F.concat_ws("-", "crowd", "region").alias("region"), "component")
+
+
+def close_sets(sets: list[np.ndarray], min_percent: int, components: np.ndarray) -> list[tuple[int, int]]:
     """Links (i, j) that connect all sets with that share in common; sets already connected aren't compared."""
-    group = np.arange(len(sets))
+    group = np.unique(components, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
     codes, columns = np.unique(np.concatenate(sets), return_inverse=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -165,6 +198,13 @@ def close_sets(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]
         if not len(other):
             continue
         mine = columns[ends[i] - sizes[i]:ends[i]]
+        # A close set lacks so few of these shingles that it has one of the rarest.
+        rarest = mine[np.argsort(starts[mine + 1] - starts[mine])][:len(mine) * (100 - min_percent) // 100 + 1]
+        near = np.zeros(len(sets), bool)
+        near[np.concatenate([holders[starts[c]:starts[c + 1]] for c in rarest])] = True
+        other = other[near[other]]
+        if not len(other):
+            continue
         if len(other) < 8:
             shared = np.array([len(np.intersect1d(mine, columns[ends[j] - sizes[j]:ends[j]], assume_unique=True))
                                for j in other])
@@ -178,18 +218,20 @@ def close_sets(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]
 
 
 def link_sets(regions: DataFrame, docs: DataFrame, shingle: int, min_percent: int) -> DataFrame:
-    """Links (a, b) of close sets; ``regions`` has node, region, doc_id and set_key, ``docs`` the texts."""
+    """Links (a, b) of close sets; ``regions`` has node, region, component, doc_id and set_key, ``docs`` the texts."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_hashes(t, shingle) for t in rows["text"]]
         # A doc_id may come with several texts: only the one that the set was made of counts.
         keep = [i for i, (s, key) in enumerate(zip(sets, rows["set_key"])) if xxh3_128_digest(s.tobytes()) == bytes(key)]
         nodes = rows["node"].to_numpy()[keep]
-        links = close_sets([sets[i] for i in keep], min_percent) if len(keep) > 1 else []
+        known = rows["component"].to_numpy()[keep]
+        links = close_sets([sets[i] for i in keep], min_percent, known) if len(keep) > 1 else []
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
     texts = docs.select(F.col("doc_id").alias("_id"), "text")
-    rows = regions.join(texts, regions["doc_id"].eqNullSafe(texts["_id"])).select("region", "node", "set_key", "text")
+    rows = regions.join(texts, regions["doc_id"].eqNullSafe(texts["_id"])).select(
+        "region", "node", "component", "set_key", "text")
     return rows.groupBy("region").applyInPandas(compare, "a bigint, b bigint")
 
 
@@ -208,8 +250,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, min_percent: int =
                                 "doc_id bigint, n_shingles bigint, set_key binary, signature binary").checkpoint()
     sets = (described.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature")
             .agg(F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    regions = find_regions(sets).join(sets.select("node", "doc_id", "set_key"), "node")
-    components = connected_components(link_sets(regions, docs, shingle, min_percent))
+    regions, crowds = find_regions(sets)
+    sources = sets.select("node", "doc_id", "set_key")
+    components = connected_components(link_sets(
+        regions.withColumn("component", F.col("node")).join(sources, "node"), docs, shingle, min_percent))
+    if not crowds.isEmpty():
+        more = link_sets(block_pairs(crowds, components, min_percent).join(sources, "node"), docs, shingle, min_percent)
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     grouped = sets.join(components, "node", "left").select(
         "set_key", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -72,6 +72,23 @@ def test_dense_regions_are_taken_apart(spark, monkeypatch):
     assert len(found) == 120 and {r["component_id"] for r in found} == {0}
 
 
+def test_dense_regions_lose_no_link(spark, monkeypatch):
+    """Texts made up from one form: most are too different to link, some have a partner just close enough."""
+    monkeypatch.setattr(minhash, "REGION_SHINGLES", 1_000)
+    rng = random.Random(8)
+    form = [f"v{i}" for i in range(160)]
+    rows = []
+    for i in range(60):
+        filled = form + [f"f{i}x{k}" for k in range(30)]
+        partner = list(filled)
+        for at in rng.sample(range(0, 190, 6), 4):
+            partner[at] = f"p{i}x{at}"
+        rows += [(i, " ".join(filled)), (100 + i, " ".join(partner))]
+    want = plain_groups(rows)
+    assert len({component for *_, component in want}) > 20
+    assert as_text(minhash.near_duplicates(documents(spark, rows)).collect()) == as_text(want)
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     assert minhash.near_duplicates(empty).count() == 0
