@@ -9,7 +9,8 @@ The tree grows with the corpus, so it is never in one place. Texts are kept in c
 For the root and for contexts too common for one task, each chunk asks for sums over all
 chunks: how often its own words and sequences occur, and how much its own contexts tell.
 Every other occurrence of a word travels once, to the place of the context before it, where
-the whole branch below that context is grown and the occurrence is scored.
+the whole branch below that context is grown and the occurrence is scored. This is done for
+one share of the contexts after the other, so that only a share of the words is on disk at once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from payrail.functions.shipping import ship_by_value
-from payrail.session import ensure_checkpoint_dir
+from payrail.session import ensure_checkpoint_dir, shuffles_removed
 
 END = b""  # one after every text; also what comes before its first word
 MIN_CONTEXT = 10  # times a context occurs at least: fewer give no distribution to test
@@ -41,6 +42,7 @@ REACH = 2  # words by which a branch grows beyond its first context
 DISCOUNT = 0.5
 SPARE_BITS = 14  # of a sequence's key beside those that count the corpus: one key in 16,000 is shared
 CHUNK_BYTES = 9 << 20
+SHARES = 3  # of the contexts, whose branches are grown one share at a time
 _NEXT, _BEFORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)  # odd factors: a key times one, plus a word's
 _LOG_STEPS = 4096  # a log10 probability travels in steps of one in so many, rounded down
 
@@ -51,6 +53,7 @@ _CUT, _CHUNK = f"{_TEXTS}, words binary, n_learned bigint", f"{_TEXTS}, times bi
 _ASKED = "chunk bigint, part int, bucket int, keys binary, sums binary"
 _ANSWER = "chunk bigint, part int, bucket int, sums binary, distinct bigint"
 _SENT = "chunk bigint, bucket int, keys binary, sizes binary, values binary, logs binary"
+_GAINS = "chunk bigint, bucket int, part int, sums binary"
 _SCORES = ("doc_id string, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
            "base_score double, score double")
 
@@ -78,14 +81,14 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Chunks of texts as numbers of their words, the most frequent first."""
+    """Chunks of texts as numbers of their words, the most frequent first, equally frequent ones by hash: they pack better."""
     number = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for _, rows in batch.groupby(batch["size"].cumsum() // CHUNK_BYTES):
             known: defaultdict[bytes, int] = defaultdict(count().__next__)
             texts = [np.fromiter(map(known.__getitem__, t), np.int32, len(t)) for t in map(_tokens, rows["text"])]
             ids, words = np.concatenate(texts), np.fromiter(map(xxh64_intdigest, known, repeat(42)), np.uint64, len(known))
-            order = np.argsort(-np.bincount(ids), kind="stable")
+            order = np.lexsort((words, -np.bincount(ids)))
             rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order), dtype=np.int32)
             yield pd.DataFrame({"chunk": [next(number)], "doc_id": [rows["doc_id"].tolist()], "learned": [rows["learned"].tolist()],
@@ -227,10 +230,12 @@ def _add_up(buckets: int, numbered: bool) -> Callable[[pd.DataFrame], pd.DataFra
     return add_up
 
 
-def _send(chunk: pd.Series, state: _Chunk, buckets: int) -> pd.DataFrame:
-    """Each word with a context that is not too common, on its way to that context's place."""
+def _send(chunk: pd.Series, state: _Chunk, buckets: int, share: int) -> pd.DataFrame:
+    """Each word with a context of this share that is not too common, on its way to that context's place."""
     at, keys = (np.concatenate(x) for x in zip(*[t[1:] for t in state.travels]))
     length = np.repeat([t[0] for t in state.travels], [len(t[1]) for t in state.travels])
+    now = (keys >> np.uint64(32)) * np.uint64(SHARES) >> np.uint64(32) == share
+    at, keys, length = at[now], keys[now], length[now]
     word = np.where(state.times >= MIN_NEXT, state.numbers, 0)  # 0: too rare to tell apart
     order = np.lexsort((word[at], keys))
     at, keys, length = at[order], keys[order], length[order]
@@ -282,11 +287,20 @@ def _grow(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["chunk", "bucket"]].assign(part=0, sums=[_pack(np.bincount(t, g).astype(np.float32)) for t, g in gains])
 
 
+def _add_gains(rows: pd.DataFrame) -> pd.DataFrame:
+    """What each text of a chunk gains in all places; texts after the last that gains are left out."""
+    gains = [_unpack(s, np.float32) for s in rows["sums"]]
+    total = np.zeros(max(map(len, gains)))
+    for gain in gains:
+        total[:len(gain)] += gain
+    return rows[["chunk", "bucket"]][:1].assign(part=0, sums=[_pack(total)])
+
+
 def _scores(chunk: pd.Series, state: _Chunk, gains: pd.Series, total: int) -> pd.DataFrame:
     starts = np.cumsum(state.lengths) - state.lengths
     known, base, logs = (np.add.reduceat(x, starts, dtype=float) for x in (state.known, state.base, state.logs))
     for packed in gains:
-        gain = _unpack(packed, np.float32)
+        gain = _unpack(packed, np.float64)
         logs[:len(gain)] += gain
     return pd.DataFrame({"doc_id": chunk["doc_id"], "learned": chunk["learned"], "n_tokens": state.lengths,
                          "n_known": known.astype(int), "train_tokens": total, "base_score": base, "score": logs})
@@ -310,44 +324,50 @@ def score_texts(docs: DataFrame, learn: Column, common: int = COMMON) -> DataFra
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
-    parts = 2 * ((texts.agg(F.sum("size")).first()[0] or 0) // CHUNK_BYTES) + 8
-    name, cut = _store(texts.mapInPandas(_cut, _CUT), parts)
-    n_chunks, total = cut.agg(F.count("*"), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
-    buckets, places = n_chunks // 8 + 1, 2 * n_chunks + 1
-
-    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, chunk in batch.iterrows():
-                yield _deal(chunk["chunk"], _count_words(chunk), buckets)
-
-    counted = cut.mapInPandas(begin, _ASKED).groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=True), _ANSWER)
-    _, chunks = _store(cut.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(_number_words, _CHUNK), parts)
-    distinct = chunks.agg(F.sum("distinct")).first()[0] or 0
-    spark.sql(f"DROP TABLE {name}")  # made above, and replaced
-
-    def answered(then: Callable[[pd.Series, _Chunk, pd.DataFrame], pd.DataFrame], schema: str, *gains: DataFrame) -> DataFrame:
-        turns = len(answers)
-        so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
-                                          for t, a in enumerate([*answers, *gains])], nothing)
-
-        def go_on(rows: pd.DataFrame, got: pd.DataFrame) -> pd.DataFrame:
-            return then(rows.iloc[0], _go_on(rows.iloc[0], got, turns, total, distinct, common), got[got["turn"] == turns])
-
-        return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(go_on, schema)
-
-    answers: list[DataFrame] = []
-    nothing = spark.createDataFrame([], "chunk bigint, turn int, part int, bucket int, sums binary")
-    while True:
-        asked = answered(lambda chunk, state, _: _deal(chunk["chunk"], state.asked, buckets), _ASKED)
-        answer = asked.groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=False), _ANSWER).checkpoint()
-        if answer.isEmpty():
-            break
-        answers.append(answer)
-    sent = answered(lambda chunk, state, _: _send(chunk, state, places), _SENT)
-    gains = sent.groupBy("bucket").applyInPandas(_grow, "chunk bigint, bucket int, part int, sums binary")
-    scored = answered(lambda chunk, state, got: _scores(chunk, state, got["sums"], total), _SCORES, gains)
+    with shuffles_removed(spark):
+        texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
+                            F.coalesce(learn, F.lit(True)).alias("learned")).withColumn("size", F.octet_length("text"))
+        parts = 2 * ((texts.agg(F.sum("size")).first()[0] or 0) // CHUNK_BYTES) + 8
+        name, cut = _store(texts.mapInPandas(_cut, _CUT), parts)
+        n_chunks, total = cut.agg(F.count("*"), F.coalesce(F.sum("n_learned"), F.lit(0))).first()
+        buckets, places = n_chunks // 8 + 1, 2 * n_chunks + 1
+
+        def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, chunk in batch.iterrows():
+                    yield _deal(chunk["chunk"], _count_words(chunk), buckets)
+
+        counted = cut.mapInPandas(begin, _ASKED).groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=True), _ANSWER)
+        answers_name, counted = _store(counted.repartition(parts, "chunk"), parts)  # what was asked leaves the disk
+        _, chunks = _store(cut.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(_number_words, _CHUNK), parts)
+        distinct = chunks.agg(F.sum("distinct")).first()[0] or 0
+        for table in (name, answers_name):
+            spark.sql(f"DROP TABLE {table}")  # made above, and replaced
+
+        def answered(then: Callable[[pd.Series, _Chunk, pd.DataFrame], pd.DataFrame], schema: str, *gains: DataFrame) -> DataFrame:
+            turns = len(answers)
+            so_far = reduce(DataFrame.union, [a.select("chunk", F.lit(t).alias("turn"), "part", "bucket", "sums")
+                                              for t, a in enumerate([*answers, *gains])], nothing)
+
+            def go_on(rows: pd.DataFrame, got: pd.DataFrame) -> pd.DataFrame:
+                return then(rows.iloc[0], _go_on(rows.iloc[0], got, turns, total, distinct, common), got[got["turn"] == turns])
+
+            return chunks.groupBy("chunk").cogroup(so_far.groupBy("chunk")).applyInPandas(go_on, schema)
+
+        answers: list[DataFrame] = []
+        nothing = spark.createDataFrame([], "chunk bigint, turn int, part int, bucket int, sums binary")
+        while True:
+            asked = answered(lambda chunk, state, _: _deal(chunk["chunk"], state.asked, buckets), _ASKED)
+            answer = asked.groupBy("part", "bucket").applyInPandas(_add_up(buckets, numbered=False), _ANSWER).checkpoint()
+            if answer.isEmpty():
+                break
+            answers.append(answer)
+        gains = f"text_gains_{uuid4().hex}"
+        for share in range(SHARES):
+            sent = answered(lambda chunk, state, _: _send(chunk, state, places, share), _SENT)
+            grown = sent.groupBy("bucket").applyInPandas(_grow, _GAINS).groupBy("chunk").applyInPandas(_add_gains, _GAINS)
+            grown.write.mode("append").saveAsTable(gains)
+    scored = answered(lambda chunk, state, got: _scores(chunk, state, got["sums"], total), _SCORES, spark.table(gains))
     return scored.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 

@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -183,6 +184,25 @@ def test_suffix_tree_learns_rare_words_of_a_large_corpus(spark):
     assert all(scored[1][i]["score"] == pytest.approx(r["score"]) for i, r in scored[0].items())
 
 
+def test_suffix_tree_keeps_no_shuffle_files_and_one_row_of_gains_a_chunk_and_share(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=100))) for i in range(300)], "doc_id bigint, text string")
+
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (blocks.apply(i).getName() for i in range(blocks.size())) if name.startswith("shuffle_")}
+
+    files, tables = shuffle_files(), {t.name for t in spark.catalog.listTables()}
+    scored = suffix_tree.score_texts(docs.repartition(5), F.lit(True))
+    deadline = time.monotonic() + 30  # files are removed in the background
+    while (left := shuffle_files() - files) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    gains, = (t.name for t in spark.catalog.listTables() if t.name not in tables and "gains" in t.name)
+    assert spark.table(gains).groupBy("chunk").count().where(F.col("count") > suffix_tree.SHARES).isEmpty()
+    assert scored.count() == scored.distinct().count() == 300
+
+
 def suffix_tree_scores(texts, learned, depth):
     """The tree in plain dictionaries: log10 probability of each text."""
     tokens = [[b"", *words_of((t or "").lower()), b""] for t in texts]
